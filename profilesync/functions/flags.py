@@ -19,7 +19,7 @@ def parse_flag(c: Column) -> Column:
     ``FALSE_WORDS``; a decimal number is true when it is not zero.
     """
     word = F.lower(strip_whitespace(c))
-    number = F.when(word.rlike(DECIMAL_NUMBER), F.try_cast(word, "double") != F.lit(0.0))
+    number = F.when(word.rlike(DECIMAL_NUMBER), word.try_cast("double") != F.lit(0.0))
     return (
         F.when(word.isin(list(TRUE_WORDS)), F.lit(True))
         .when(word.isin(list(FALSE_WORDS)), F.lit(False))
