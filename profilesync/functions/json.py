@@ -4,7 +4,7 @@
 follows it, so ``{"a":1} junk`` would parse. Wrapping the text in brackets
 turns any trailing text into a syntax error or into a second array element,
 so a text is one valid JSON document exactly when the wrapped text parses
-to an array of one element.
+and has no second element.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 def parse_json_strict(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON document, else NULL."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(items) == 1, F.element_at(items, 1))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_object_field(doc: Column, key: str) -> Column:

@@ -7,7 +7,9 @@ order without a single-partition sort:
 1. Identical records are collapsed into one row with a multiplicity, so a
    pile of copies (even a third of all rows) is one row, combined map-side.
 2. Each distinct record falls in a bucket given by the leading hex digits of
-   its digest. Buckets are contiguous ranges of the order and, because the
+   its digest (declared non-NULL, so the optimizer does not push a NULL
+   check on the bucket below the grouping, which would render every record
+   twice). Buckets are contiguous ranges of the order and, because the
    digest is uniform over distinct records, evenly filled.
 3. Bucket totals (at most ``16**digits`` rows) give each bucket's offset; the
    small offset table is broadcast. Within a bucket a running sum gives each
@@ -41,7 +43,7 @@ def record_positions(records: DataFrame, digits: int = DEFAULT_BUCKET_DIGITS) ->
     keyed = distinct.select(
         "record", "m",
         F.md5(F.col("record")).alias("digest"),
-    ).withColumn("bucket", F.substring("digest", 1, digits))
+    ).withColumn("bucket", F.coalesce(F.substring("digest", 1, digits), F.lit("")))
     totals = keyed.groupBy("bucket").agg(F.sum("m").alias("bucket_total"))
     offsets = totals.select(
         "bucket",

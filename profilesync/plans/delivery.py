@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from profilesync.config import DeliveryConfig, ProfileConfig
 from profilesync.operators import batching, cleaning, delivery
+from profilesync.operators.sizing import spread
 from profilesync.plans.common import sources, warehouse_or_new
 from profilesync.plans.handoff import records_from_profiles
 from profilesync.plans.profiles import profile_build_job
@@ -27,7 +28,7 @@ RUN_SUMMARY_SCHEMA = T.StructType([
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.to_attributes(cleaning.bind_extract_columns(sources(spark, root).profile_extract))
+    return cleaning.to_attributes(cleaning.bind_extract_columns(spread(sources(spark, root).profile_extract)))
 
 
 def assign_batches(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
@@ -116,7 +117,7 @@ def upload_extract(spark: SparkSession, extract: DataFrame, transport, warehouse
     batching.check_batch_size(config.batch_size)
     transport.check()
     wh = warehouse.rstrip("/")
-    bound = cleaning.bind_extract_columns(extract)
+    bound = cleaning.bind_extract_columns(spread(extract))
     replace_table(cleaning.quarantine_rows(bound), f"{wh}/quarantine")
     return deliver_records(spark, cleaning.to_attributes(bound), _extract_counts(bound), wh, transport, config)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from profilesync.operators import cleaning
+from profilesync.operators.sizing import spread
 from profilesync.plans.common import sources, warehouse_or_new
 from profilesync.sources.sinks import replace_table
 
@@ -16,7 +17,7 @@ QUARANTINE_TABLE = "quarantine"
 
 
 def bound_extract(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.bind_extract_columns(sources(spark, root).profile_extract)
+    return cleaning.bind_extract_columns(spread(sources(spark, root).profile_extract))
 
 
 def bind_extract_columns(spark: SparkSession, root: str) -> DataFrame:
