@@ -87,19 +87,22 @@ def _ship_by_value(obj) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-def _sender(transport, attempt: int, pause: float):
+def _sender(transport, attempt: int | None, pause: float):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for batch_no, n_records, payload in zip(frame["batch_no"], frame["n_records"], frame["payload"]):
+            attempts = frame["attempt"] if attempt is None else [attempt] * len(frame)
+            for batch_no, n_records, payload, this_attempt in zip(
+                    frame["batch_no"], frame["n_records"], frame["payload"], attempts):
+                this_attempt = int(this_attempt)
                 sent_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 try:
-                    status, body = transport.send(int(batch_no), attempt, payload)
+                    status, body = transport.send(int(batch_no), this_attempt, payload)
                     raised = False
                 except Exception as e:
                     status, body, raised = None, f"{type(e).__name__}: {e}", True
                 out.append({
-                    "batch_no": int(batch_no), "attempt": attempt, "n_records": int(n_records),
+                    "batch_no": int(batch_no), "attempt": this_attempt, "n_records": int(n_records),
                     "ok": status == SUCCESS_STATUS, "status": status, "detail": body, "sent_at": sent_at,
                 })
                 if pause > 0 and not raised:
@@ -126,11 +129,16 @@ def _small_arrow_batches(spark: SparkSession, rows: int = 16):
             spark.conf.set(key, old)
 
 
-def send_pass(payloads: DataFrame, transport, attempt: int, config: DeliveryConfig,
+def send_pass(payloads: DataFrame, transport, attempt: int | None, config: DeliveryConfig,
               ledger_path: str) -> None:
-    """Send every payload once and append one ledger row per request."""
+    """Send every payload once and append one ledger row per request.
+
+    ``attempt`` numbers every request of the pass; ``None`` takes each
+    batch's number from an ``attempt`` column of ``payloads``.
+    """
     _ship_by_value(transport)
-    spread = payloads.select("batch_no", "n_records", "payload").repartition(config.senders, "batch_no")
+    cols = ["batch_no", "n_records", "payload"] + (["attempt"] if attempt is None else [])
+    spread = payloads.select(*cols).repartition(config.senders, "batch_no")
     attempts = spread.mapInPandas(_sender(transport, attempt, config.pause_seconds()), LEDGER_SCHEMA)
     with _small_arrow_batches(payloads.sparkSession):
         attempts.write.mode("append").parquet(ledger_path)
@@ -203,6 +211,29 @@ def deliver(spark: SparkSession, payloads_path: str, ledger_path: str, transport
     return read_ledger(spark, ledger_path)
 
 
+def resume_delivery(spark: SparkSession, payloads_path: str, ledger_path: str, transport,
+                    config: DeliveryConfig) -> DataFrame:
+    """Resend every stored batch that no attempt has delivered yet.
+
+    Each such batch is sent once more from its stored payload, as the next
+    attempt after those in the ledger (1 if never sent), and the attempt is
+    appended to the same ledger. Delivered batches are never resent, so
+    repeated restarts are safe. Returns the stored ledger.
+    """
+    transport.check()
+    payloads = spark.read.parquet(payloads_path)
+    if _ledger_exists(spark, ledger_path):
+        ledger = read_ledger(spark, ledger_path)
+        tried = ledger.groupBy("batch_no").agg(F.bool_or("ok").alias("delivered"),
+                                               F.max("attempt").alias("last_attempt"))
+        pending = payloads.join(tried, "batch_no", "left").where(~F.coalesce("delivered", F.lit(False)))
+        pending = pending.withColumn("attempt", (F.coalesce("last_attempt", F.lit(0)) + 1).cast("int"))
+    else:
+        pending = payloads.withColumn("attempt", F.lit(1))
+    send_pass(pending, transport, None, config, ledger_path)
+    return read_ledger(spark, ledger_path)
+
+
 def _ledger_exists(spark: SparkSession, path: str) -> bool:
     """Whether a ledger was written at ``path`` (reading resolves the path eagerly)."""
     try:

@@ -145,3 +145,17 @@ def profile_sync_direct(spark: SparkSession, root: str, transport, warehouse: st
     counts = {"records_read": n_profiles, "records_kept": stats["kept"],
               "records_rejected": n_profiles - stats["kept"]}
     return deliver_records(spark, records, counts, wh, transport, config)
+
+
+def resume_upload_run(spark: SparkSession, warehouse: str, transport,
+                      config: DeliveryConfig = DeliveryConfig()) -> DataFrame:
+    """Restart a stopped upload run from its warehouse folder.
+
+    Resends, from the stored payloads, every batch the run's ledger has not
+    delivered, appends the new attempts and rewrites the dead letters; a
+    delivered batch is never resent.
+    """
+    wh = warehouse.rstrip("/")
+    ledger = delivery.resume_delivery(spark, f"{wh}/payloads", f"{wh}/ledger", transport, config)
+    replace_table(delivery.dead_letters(spark.read.parquet(f"{wh}/payloads"), ledger), f"{wh}/dead_letters")
+    return delivery.delivery_summary(ledger)

@@ -110,3 +110,18 @@ def test_pacing_default_matches_two_requests_per_second():
     assert DeliveryConfig().pause_seconds() == 0.5
     assert DeliveryConfig(max_rate=8.0, senders=4).pause_seconds() == 0.5
     assert DeliveryConfig(max_rate=None).pause_seconds() == 0.0
+
+
+def test_resume_resends_only_undelivered(spark, scratch_dir):
+    recs = records(spark, 160)
+    jobs.write_payloads(recs, f"{scratch_dir}/payloads", 50)
+    first = ScriptedDestination({1: [201], 2: [500, 500, 201], 3: ["timeout", 201], 4: [201]})
+    delivery.send_pass(spark.read.parquet(f"{scratch_dir}/payloads").where("batch_no <= 2"),
+                       first, 1, FAST, f"{scratch_dir}/ledger")
+    ledger = delivery.resume_delivery(spark, f"{scratch_dir}/payloads", f"{scratch_dir}/ledger", first, FAST)
+    assert sorted((r.batch_no, r.attempt, r.ok) for r in ledger.collect()) == [
+        (1, 1, True), (2, 1, False), (2, 2, False), (3, 1, False), (4, 1, True)]
+    ledger = delivery.resume_delivery(spark, f"{scratch_dir}/payloads", f"{scratch_dir}/ledger", first, FAST)
+    ledger = delivery.resume_delivery(spark, f"{scratch_dir}/payloads", f"{scratch_dir}/ledger", first, FAST)
+    assert sorted((r.batch_no, r.attempt, r.ok) for r in ledger.collect()) == [
+        (1, 1, True), (2, 1, False), (2, 2, False), (2, 3, True), (3, 1, False), (3, 2, True), (4, 1, True)]
