@@ -21,6 +21,7 @@ class SourceTables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.paths = dict(paths or {})
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         if name in self.paths:
@@ -30,9 +31,12 @@ class SourceTables:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The table as a DataFrame; each table is listed once per instance."""
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
+        if name in SCHEMAS and not name.startswith("_"):
             return self.read(name)
         raise AttributeError(name)
