@@ -79,13 +79,20 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
                     transport, config: DeliveryConfig) -> DataFrame:
     """Store payloads, run both passes, store dead letters; one summary row.
 
-    ``counts`` holds ``records_read``, ``records_kept`` and ``records_rejected``.
-    With no kept record nothing is sent and the run is not a success.
+    ``counts`` holds ``records_read`` and, when known, ``records_kept`` and
+    ``records_rejected``; missing ones are taken from the stored payloads
+    (kept) and ``records_read`` (rejected). With no kept record nothing is
+    sent and the run is not a success.
     """
     batching.check_batch_size(config.batch_size)
     transport.check()
     wh = warehouse.rstrip("/")
     payloads = write_payloads(records, f"{wh}/payloads", config.batch_size)
+    stored = payloads.agg(F.count(F.lit(1)).alias("batches"),
+                          F.coalesce(F.sum("n_records"), F.lit(0)).alias("kept")).first()
+    counts = dict(counts)
+    counts.setdefault("records_kept", stored["kept"])
+    counts.setdefault("records_rejected", counts["records_read"] - counts["records_kept"])
     if counts["records_kept"] == 0:
         row = dict(counts, batches=0, attempts=0, records_delivered=0, records_recovered=0,
                    records_failed=0, dead_letter_batches=0, success=False)
@@ -95,7 +102,7 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
     totals = delivery.delivery_summary(ledger).first()
     row = dict(
         counts,
-        batches=payloads.count(),
+        batches=stored["batches"],
         attempts=ledger.count(),
         records_delivered=totals["records_delivered"],
         records_recovered=totals["records_recovered"],
@@ -139,12 +146,8 @@ def profile_sync_direct(spark: SparkSession, root: str, transport, warehouse: st
     transport.check()
     wh = warehouse_or_new(spark, warehouse, "profile-sync")
     profiles = profile_build_job(spark, root, wh, profile_config)
-    records = records_from_profiles(profiles)
-    stats = records.agg(F.count(F.lit(1)).alias("kept")).first()
-    n_profiles = profiles.count()
-    counts = {"records_read": n_profiles, "records_kept": stats["kept"],
-              "records_rejected": n_profiles - stats["kept"]}
-    return deliver_records(spark, records, counts, wh, transport, config)
+    counts = {"records_read": profiles.count()}
+    return deliver_records(spark, records_from_profiles(profiles), counts, wh, transport, config)
 
 
 def resume_upload_run(spark: SparkSession, warehouse: str, transport,

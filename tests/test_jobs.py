@@ -83,3 +83,15 @@ def test_plans_have_no_cartesian_product_or_python_udf(spark):
         plan = out.getvalue()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_source_checks_fail_or_warn_by_configuration(spark, scratch_dir):
+    import pytest
+    root = data_dir("sf0.01")
+    counts = {(r.table_name, r.check_name): r.violations
+              for r in quality.validate_sources(spark, root, scratch_dir).collect()}
+    assert counts[("accounts", "row_count")] == spark.read.parquet(f"{root}/accounts.parquet").count()
+    assert counts[("event_log_a", "null_user")] > 0
+    with pytest.raises(ValueError):
+        quality.validate_sources(spark, root, scratch_dir, fail_on=("event_log_a.null_user",))
+    assert spark.read.parquet(f"{scratch_dir}/source_checks").select("checked_at").distinct().count() == 2
