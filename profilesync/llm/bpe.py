@@ -7,7 +7,8 @@ word. Words without a pair left are done and leave the array.
 
 Texts are encoded whole. A NULL text counts as empty and gives no ids. The
 strings of added tokens (such as ``<|endoftext|>``) become their own id
-wherever they occur. Other columns of a table are not touched.
+wherever they occur. Other columns of a table are kept; ``ids`` and ``decoded``
+replace columns of that name. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -15,22 +16,23 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 #: The word split of byte-level BPE vocabularies.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Characters encoded together, and chunks remembered between batches. They bound memory only.
-SLICE_CHARS = 2_000_000
-REMEMBERED_CHUNKS = 600_000
+#: Bytes of text encoded together, and chunks remembered between batches. They bound memory only.
+SLICE_BYTES = 2_000_000
+REMEMBERED_CHUNKS = 300_000
 _NO_RANK = np.iinfo(np.int32).max
 
 
@@ -172,79 +174,86 @@ class _Encoder:
         return self.ids[_spans(starts, lengths)], np.diff(ends, prepend=0)
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    held, chars = [], 0
-    for text in texts:
-        held.append(text)
-        chars += len(text)
-        if chars >= SLICE_CHARS:
-            yield held
-            held, chars = [], 0
-    if held:
-        yield held
+Batches = Iterator[pa.RecordBatch]
 
 
-def encoder(vocabulary: BytePairVocabulary) -> Callable[[Column], Column]:
-    """A column function from text to its array of ids."""
+def _in_slices(batches: Batches) -> Batches:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, one row at least."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size) // SLICE_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(size)]):
+            yield batch.slice(start, end - start)
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = _Encoder(vocabulary)
-        for batch in batches:
-            ids, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-            for texts in _slices([t or "" for t in batch.to_pylist()]):
-                for held, more in zip((ids, lengths), own.encode(texts)):
-                    held.append(more)
-            yield pa.ListArray.from_arrays(
-                pa.array(np.cumsum(np.concatenate(lengths)).astype(np.int32)), pa.array(np.concatenate(ids)))
 
-    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, T.ArrayType(T.IntegerType(), False))
+def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != name}
+    return pa.RecordBatch.from_pydict(columns | {name: values})
 
 
-def decoder(vocabulary: BytePairVocabulary) -> Callable[[Column], Column]:
-    """A column function from an array of ids to text; broken UTF-8 becomes U+FFFD."""
+def _flat(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows in one array, and where each row starts and ends in it."""
+    counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    return ids.flatten().to_numpy(zero_copy_only=False), np.append(0, np.cumsum(counts, dtype=np.int64))
 
-    def decode(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        counts = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-        data, lengths = vocabulary.decode(flat)
-        ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
-        data = data.tobytes()
-        return pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
-    decode.__annotations__ = {"ids": pa.Array, "return": pa.Array}
-    return F.arrow_udf(decode, T.StringType())
+def encode_batches(vocabulary: BytePairVocabulary, batches: Batches) -> Batches:
+    own = _Encoder(vocabulary)
+    for batch in _in_slices(batches):
+        ids, lengths = own.encode([t or "" for t in batch["text"].to_pylist()])
+        ends = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+        yield _with(batch, "ids", pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
 
 
-def ids_digest(ids: Column) -> Column:
-    """SHA-256, in hexadecimal, of ids as little-endian unsigned 32-bit integers."""
+def decode_batches(vocabulary: BytePairVocabulary, batches: Batches) -> Batches:
+    for batch in batches:
+        ids, ends = _flat(batch["ids"])
+        data, lengths = vocabulary.decode(ids)
+        ends, data = np.append(0, np.cumsum(lengths, dtype=np.int64))[ends], data.tobytes()
+        yield _with(batch, "decoded", pa.array(
+            [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])], pa.string()))
 
-    def pack(ids: pa.Array) -> pa.Array:
-        ends = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))) * 4
-        data = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
-        return pa.array([data[a:b] for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
-    pack.__annotations__ = {"ids": pa.Array, "return": pa.Array}
-    return F.sha2(F.arrow_udf(pack, T.BinaryType())(ids), 256)
+def _digest_batches(batches: Batches) -> Batches:
+    for batch in batches:
+        ids, ends = _flat(batch["ids"])
+        data = ids.astype("<u4").tobytes()
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch["doc_id"], "n_tokens": pa.array(np.diff(ends)),
+            "ids_sha256": pa.array([sha256(data[4 * a:4 * b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])], pa.string()),
+            "decoded_sha256": pa.array([sha256(t.encode()).hexdigest() for t in batch["decoded"].to_pylist()], pa.string())})
+
+
+def _schema_with(table: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([f for f in table.schema.fields if f.name != name] + [T.StructField(name, kind)])
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``documents`` with the column ``ids``: the ids of each whole ``text``."""
-    return documents.withColumn("ids", encoder(BytePairVocabulary(tokenizer_file))(F.col("text")))
+    vocabulary = BytePairVocabulary(tokenizer_file)
+    return documents.mapInArrow(lambda batches: encode_batches(vocabulary, batches),
+                                _schema_with(documents, "ids", T.ArrayType(T.IntegerType())))
+
+
+def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encoded`` with the column ``decoded``: the text that ``ids`` spell; broken UTF-8 becomes U+FFFD."""
+    vocabulary = BytePairVocabulary(tokenizer_file)
+    return encoded.mapInArrow(lambda batches: decode_batches(vocabulary, batches),
+                              _schema_with(encoded, "decoded", T.StringType()))
 
 
 def encoding_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode all ``documents`` below ``root``; digests of ids and decoded text.
 
-    ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+    Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian
+    unsigned 32-bit integers) and ``decoded_sha256`` (the text in UTF-8), both
+    in hexadecimal. ``tokenizer_file`` defaults to ``default_tokenizer()``.
     """
-    file = tokenizer_file or default_tokenizer()
+    vocabulary = BytePairVocabulary(tokenizer_file or default_tokenizer())
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(documents, file).select("doc_id", "ids")
-    decoded = decoder(BytePairVocabulary(file))(F.col("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest(F.col("ids")).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+    return documents.mapInArrow(
+        lambda batches: _digest_batches(decode_batches(vocabulary, encode_batches(vocabulary, batches))),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def default_tokenizer() -> str:
