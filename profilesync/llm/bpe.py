@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain
 
@@ -27,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from profilesync.llm.arrow import Batches, in_slices, schema_with, with_column
+
 #: The word split of byte-level BPE vocabularies.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -174,23 +175,6 @@ class _Encoder:
         return self.ids[_spans(starts, lengths)], np.diff(ends, prepend=0)
 
 
-Batches = Iterator[pa.RecordBatch]
-
-
-def _in_slices(batches: Batches) -> Batches:
-    """The same rows in batches of about ``SLICE_BYTES`` of text, one row at least."""
-    for batch in batches:
-        size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(np.cumsum(size) // SLICE_BYTES)) + 1
-        for start, end in zip([0, *cuts], [*cuts, len(size)]):
-            yield batch.slice(start, end - start)
-
-
-def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    columns = {n: c for n, c in zip(batch.schema.names, batch.columns) if n != name}
-    return pa.RecordBatch.from_pydict(columns | {name: values})
-
-
 def _flat(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rows in one array, and where each row starts and ends in it."""
     counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
@@ -199,10 +183,10 @@ def _flat(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def encode_batches(vocabulary: BytePairVocabulary, batches: Batches) -> Batches:
     own = _Encoder(vocabulary)
-    for batch in _in_slices(batches):
+    for batch in in_slices(batches, SLICE_BYTES):
         ids, lengths = own.encode([t or "" for t in batch["text"].to_pylist()])
         ends = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
-        yield _with(batch, "ids", pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
+        yield with_column(batch, "ids", pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())))
 
 
 def decode_batches(vocabulary: BytePairVocabulary, batches: Batches) -> Batches:
@@ -210,7 +194,7 @@ def decode_batches(vocabulary: BytePairVocabulary, batches: Batches) -> Batches:
         ids, ends = _flat(batch["ids"])
         data, lengths = vocabulary.decode(ids)
         ends, data = np.append(0, np.cumsum(lengths, dtype=np.int64))[ends], data.tobytes()
-        yield _with(batch, "decoded", pa.array(
+        yield with_column(batch, "decoded", pa.array(
             [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])], pa.string()))
 
 
@@ -224,22 +208,18 @@ def _digest_batches(batches: Batches) -> Batches:
             "decoded_sha256": pa.array([sha256(t.encode()).hexdigest() for t in batch["decoded"].to_pylist()], pa.string())})
 
 
-def _schema_with(table: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in table.schema.fields if f.name != name] + [T.StructField(name, kind)])
-
-
 def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """``documents`` with the column ``ids``: the ids of each whole ``text``."""
     vocabulary = BytePairVocabulary(tokenizer_file)
     return documents.mapInArrow(lambda batches: encode_batches(vocabulary, batches),
-                                _schema_with(documents, "ids", T.ArrayType(T.IntegerType())))
+                                schema_with(documents, ids=T.ArrayType(T.IntegerType())))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with the column ``decoded``: the text that ``ids`` spell; broken UTF-8 becomes U+FFFD."""
     vocabulary = BytePairVocabulary(tokenizer_file)
     return encoded.mapInArrow(lambda batches: decode_batches(vocabulary, batches),
-                              _schema_with(encoded, "decoded", T.StringType()))
+                              schema_with(encoded, decoded=T.StringType()))
 
 
 def encoding_round_trip(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:

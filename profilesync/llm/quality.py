@@ -27,11 +27,11 @@ ERROR = 0.05
 LEAST_WORDS = 50
 #: Signals, and the cutoffs tried for each.
 SIGNALS = {
-    "symbol_share": F.col("n_symbols") / F.col("word_chars"),
-    "capital_share": F.col("n_capitals") / F.col("word_chars"),
-    "exclamation_share": F.col("n_exclamations") / F.col("n_words"),
-    "duplicate_line_share": F.col("n_dup_lines") / F.col("n_lines"),
-    "repeat_word_share": F.col("n_repeat_words") / F.col("n_words"),
+    "symbol_share": "try_divide(n_symbols, word_chars)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "exclamation_share": "try_divide(n_exclamations, n_words)",
+    "duplicate_line_share": "try_divide(n_dup_lines, n_lines)",
+    "repeat_word_share": "try_divide(n_repeat_words, n_words)",
 }
 CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5)
 
@@ -105,7 +105,7 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections:
     """Per ``lang``: the strictest certified cutoff of each rule, NULL where there is none."""
     good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     tried = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(cutoff).alias("cutoff"),
-                               F.coalesce(signal > cutoff, F.lit(False)).alias("rejected"))
+                               F.coalesce(F.expr(signal) > cutoff, F.lit(False)).alias("rejected"))
                       for name, signal in SIGNALS.items() for cutoff in CUTOFFS])
     good = good.where(~fails_base())
     tests = good.select("lang", F.explode(tried).alias("t")).groupBy("lang", "t.rule", "t.cutoff").agg(
@@ -128,7 +128,7 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     cutoffs = certified_cutoffs(measured, labels)
     rejected = F.lit(False)
     for name, signal in SIGNALS.items():
-        rejected |= F.coalesce(signal > F.col(f"{name}_cutoff"), F.lit(False))
+        rejected |= F.coalesce(F.expr(signal) > F.col(f"{name}_cutoff"), F.lit(False))
     cutoffs = cutoffs.withColumnRenamed("lang", "stratum")
     judged = measured.join(cutoffs, F.col("lang").eqNullSafe(F.col("stratum")), "left")
     return judged.select(
