@@ -1,0 +1,36 @@
+"""Connected groups of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from profilesync.llm.storage import stored
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it reaches, for all nodes but those smallest ones.
+
+    ``links`` has two columns of ids. Each round hangs every node's larger
+    neighbours onto its smallest one, then its smaller ones, until nothing
+    changes; that takes few rounds, as chains shrink by a factor each time. A node
+    with very many links is reduced before the shuffle and its join can be split.
+    """
+    a, b = links.columns
+    edges = links.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("node"), F.least(a, b).alias("component")).distinct()
+    before = None
+    while True:
+        edges = stored(edges, "groups")
+        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "component"))).first()
+        if state == before:
+            return edges
+        before = state
+        both = edges.union(edges.select("component", "node"))
+        smallest = both.groupBy("node").agg(F.min("component").alias("low"))
+        larger = both.join(smallest, "node").where(F.col("component") > F.col("node")).select(
+            F.col("component").alias("node"), F.least("low", "node").alias("component"))
+        lowest = larger.groupBy("node").agg(F.min("component").alias("low"))
+        edges = larger.join(lowest, "node").select(
+            F.explode(F.array(F.struct("node", "low"), F.struct(F.col("component").alias("node"), "low"))).alias("e")
+        ).select("e.node", F.col("e.low").alias("component")).where(F.col("node") != F.col("component")).distinct()
