@@ -5,7 +5,7 @@ the toxic ones. Each text is described by how densely lexicon words occur, how
 strong they are, how many stand near a second-person word, and by its capitals,
 punctuation and obfuscated words. Boosted trees learn the label from that, and
 isotonic regression on labelled texts that the trees have not seen turns their
-output into a probability.
+output into a probability. Each of the three steps has labelled texts of its own.
 
 Labels, language, source and id are never features. At most ``TRAINING_ROWS``
 labelled texts are used, chosen by hash. NULL texts count as empty and get a score
@@ -32,11 +32,12 @@ from profilesync.llm.storage import stored
 TRAINING_ROWS = 100_000
 LEXICON_WORDS = 200
 LEAST_TEXTS = 3
+LEAST_SHARE = 0.02
 LEAST_LOG_RATIO = 1.5
 NEAR_WORDS = 3
 TREES, DEPTH = 20, 3
-#: One labelled text in so many is kept for the calibration.
-CALIBRATION_SHARE = 4
+#: Of the labelled texts, eighths for the lexicon, then for the trees; the rest is for the calibration.
+LEXICON_PART, TREES_PART = 4, 3
 #: Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset(("you your yours yourself u ur du dich dir dein deine deiner euch euer ihr "
                            "tu te toi ton ta tes vous votre vos tú ti tus usted ustedes vosotros").split())
@@ -70,7 +71,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good"))
     ratio = F.log((F.col("bad") + 0.5) / (totals.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (totals.get(0, 0) + 1))
-    top = counts.where(F.col("bad") >= LEAST_TEXTS).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_LOG_RATIO)
+    top = counts.where(F.col("bad") >= max(LEAST_TEXTS, LEAST_SHARE * totals.get(1, 0))).withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_LOG_RATIO)
     return {r["word"]: r["ratio"] for r in top.orderBy(F.desc(F.col("ratio") * F.log1p("bad")), "word").limit(LEXICON_WORDS).collect()}
 
 
@@ -97,14 +98,16 @@ def _described(lexicon: dict[str, float], batches: Batches) -> Batches:
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` of each row of ``documents``, learned from ``labels`` (``doc_id``, ``toxic``)."""
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
-    labels = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "toxicity-labels")
-    lexicon = learn_lexicon(documents.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(8)).alias("part")
+    labels = stored(labels.select("*", part).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "toxicity-labels")
+    lexicon = learn_lexicon(documents.select("doc_id", "text").join(
+        labels.where(F.col("part") < LEXICON_PART), "doc_id").select("text", "toxic"))
     described = stored(documents.select("doc_id", "text").mapInArrow(
         lambda batches: _described(lexicon, batches), "doc_id long, features array<double>"), "toxicity-features")
     described = described.withColumn("vector", array_to_vector("features"))
-    labelled = described.join(labels, "doc_id").select("doc_id", "vector", F.col("toxic").cast("double").alias("label"))
-    for_calibration = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(CALIBRATION_SHARE)) == 0
-    training, calibration = labelled.where(~for_calibration), labelled.where(for_calibration)
+    labelled = described.join(labels, "doc_id").select("part", "vector", F.col("toxic").cast("double").alias("label"))
+    training = labelled.where(F.col("part").between(LEXICON_PART, LEXICON_PART + TREES_PART - 1))
+    calibration = labelled.where(F.col("part") >= LEXICON_PART + TREES_PART)
     kinds = [{r["label"] for r in part.select("label").distinct().collect()} for part in (training, calibration)]
     if len(kinds[0]) < 2:
         mean = labels.agg(F.avg("toxic")).first()[0]
