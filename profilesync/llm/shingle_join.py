@@ -15,8 +15,8 @@ the size band of the smaller set. Per band, the cheaper of two allocations is us
   least 25 segments are still expected to stay equal (a miss has odds below 1e-10).
 
 Documents with a common segment are candidates. Groups of up to five are
-compared completely. In larger ones all are compared with a few documents, which
-differ from segment to segment, so the work grows with the group and not with its
+compared completely. In larger ones all are compared with one document, which
+differs from segment to segment, so the work grows with the group and not with its
 square. Every candidate link is verified on the whole texts.
 
 Words are runs of characters other than space and \\t to \\r, with A-Z in lower
@@ -43,6 +43,7 @@ from profilesync.llm.storage import stored
 SHINGLE_WORDS = 5
 SMALL_SET = 64
 EXPECTED_EQUAL = 25
+#: Documents of a segment after the first one that are all compared with each other.
 COMPARED = 4
 #: Documents compared with one other in a task; more are split over several.
 GROUP_MEMBERS = 500
@@ -146,7 +147,7 @@ def _pair_up(batches: Batches) -> Batches:
     at, pairs = np.arange(len(key)), []
     for nth in range(COMPARED):
         hub = first + nth
-        other = np.flatnonzero(at > hub)
+        other = np.flatnonzero((at > hub) & ((nth == 0) | (at - first <= COMPARED)))
         hub = hub[other]
         fits = (left_out[hub] == 0) & (docs[hub] != docs[other])
         pairs.append(np.stack([np.minimum(docs[hub], docs[other])[fits], np.maximum(docs[hub], docs[other])[fits]]))
