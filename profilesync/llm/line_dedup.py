@@ -66,16 +66,19 @@ def simhash_blocks(words: Column) -> Column:
 
 
 def _similar_lines(lines: DataFrame) -> DataFrame:
-    """Links between distinct lines, given as ``line`` (an id), ``letters`` and ``blocks``."""
-    hashed = lines.select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
+    """Links between different lines, given as ``line`` (an id), ``letters`` and ``blocks``."""
+    hashed = lines.select("line", "blocks").distinct().select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
     near = Window.partitionBy("block", "value").orderBy("blocks", "line")
     own = F.struct("line", "blocks")
     pairs = hashed.select("line", "blocks", F.array(F.lag(own, 1).over(near), F.lag(own, 2).over(near)).alias("others"))
     pairs = pairs.select("line", "blocks", F.explode("others").alias("other"))
     distance = sum((F.bit_count(F.col("blocks")[b].bitwiseXOR(F.col("other.blocks")[b])) for b in range(BLOCKS)), F.lit(0))
-    pairs = pairs.where(distance <= MOST_BITS).select(F.col("line").alias("a"), F.col("other.line").alias("b")).distinct()
+    pairs = stored(pairs.where(distance <= MOST_BITS).select(
+        F.col("line").alias("a"), F.col("other.line").alias("b")).distinct(), "dedup-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    letters = stored(lines.select("line", "letters").join(wanted, "line", "left_semi").distinct(), "dedup-letters")
     for side in ("a", "b"):
-        pairs = pairs.join(lines.select(F.col("line").alias(side), F.col("letters").alias(f"{side}_letters")), side)
+        pairs = pairs.join(letters.select(F.col("line").alias(side), F.col("letters").alias(f"{side}_letters")), side)
     longer = F.greatest(F.length("a_letters"), F.length("b_letters"))
     allowed = F.floor(longer * (1 - SIMILAR) + 1e-9).cast("int")
     close = F.abs(F.length("a_letters") - F.length("b_letters")) <= allowed
@@ -92,7 +95,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stored(words.select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"),
                                 word_letters(F.col("words")).alias("letters"), simhash_blocks(F.col("words")).alias("blocks")),
                    "dedup-lines")
-    links = stored(_similar_lines(lines.select("line", "letters", "blocks").distinct()), "dedup-links")
+    links = stored(_similar_lines(lines), "dedup-links")
     groups = connected_groups(links).withColumnRenamed("node", "line")
     places = lines.join(groups, "line", "left").select(
         F.coalesce("component", "line").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("place"))
