@@ -8,7 +8,7 @@ with binary (code-point) equality, case and spaces included.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -131,16 +131,14 @@ class DeliveryConfig:
     ``max_rate`` is the destination's request budget per second across all
     senders; each of the ``senders`` parallel tasks pauses
     ``senders / max_rate`` seconds after each response (0.5 s for the
-    defaults). ``max_rate=None`` turns pacing off.
+    defaults). ``max_rate=None`` turns pacing off. The ledger is committed
+    after every ``batches_per_commit`` batches.
     """
 
     batch_size: int = 50
-    base_url: str = ""
-    token_env: str = "PROFILESYNC_API_KEY"
-    timeout_seconds: float = 30.0
     max_rate: float | None = 2.0
     senders: int = 1
-    extra_headers: dict = field(default_factory=dict)
+    batches_per_commit: int = 2_000
 
     def pause_seconds(self) -> float:
         if self.max_rate is None:

@@ -1,10 +1,9 @@
 """Strict JSON parsing on variants.
 
 ``try_parse_json`` reads the first JSON value of a text and ignores what
-follows it, so ``{"a":1} junk`` would parse. Wrapping the text in brackets
-turns any trailing text into a syntax error or into a second array element,
-so a text is one valid JSON document exactly when the wrapped text parses
-and has no second element.
+follows it, so ``{"a":1} junk`` would parse. A text is one valid JSON document
+exactly when it parses both as the only element of a list and as the value of
+an object: a bracket or comma too many fits one of the two at most.
 """
 
 from __future__ import annotations
@@ -17,7 +16,8 @@ def parse_json_strict(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON document, else NULL."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    as_value = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(single & as_value.isNotNull(), F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_object_field(doc: Column, key: str) -> Column:

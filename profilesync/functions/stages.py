@@ -11,7 +11,8 @@ EMPTY_OBJECT = "{}"
 def utc_iso_seconds(local_ts: Column, time_zone: str) -> Column:
     """``YYYY-MM-DDTHH:MM:SSZ`` of a zone-less wall-clock time in ``time_zone``."""
     utc = F.convert_timezone(F.lit(time_zone), F.lit("UTC"), local_ts)
-    return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    seconds = F.substring(utc.cast("string"), 1, 19)  # as text, since formatting would apply the session's time zone
+    return F.concat(F.replace(seconds, F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def stage_object(name: Column, updated_at: Column, time_zone: str) -> Column:

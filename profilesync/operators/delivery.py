@@ -134,14 +134,22 @@ def send_pass(payloads: DataFrame, transport, attempt: int | None, config: Deliv
     """Send every payload once and append one ledger row per request.
 
     ``attempt`` numbers every request of the pass; ``None`` takes each
-    batch's number from an ``attempt`` column of ``payloads``.
+    batch's number from an ``attempt`` column of ``payloads``. The ledger is
+    committed after every ``batches_per_commit`` batch numbers, so a stop loses
+    the record of those in flight at most.
     """
     _ship_by_value(transport)
     cols = ["batch_no", "n_records", "payload"] + (["attempt"] if attempt is None else [])
-    spread = payloads.select(*cols).repartition(config.senders, "batch_no")
-    attempts = spread.mapInPandas(_sender(transport, attempt, config.pause_seconds()), LEDGER_SCHEMA)
+    # The ledger grows while slices are sent, so the batches to send are settled first.
+    wanted = payloads.select(*cols).persist()
+    low, high = wanted.agg(F.min("batch_no"), F.max("batch_no")).first()
     with _small_arrow_batches(payloads.sparkSession):
-        attempts.write.mode("append").parquet(ledger_path)
+        for start in range(low or 0, (high or 0) + 1, config.batches_per_commit):
+            part = wanted.where(F.col("batch_no").between(start, start + config.batches_per_commit - 1))
+            attempts = part.repartition(config.senders, "batch_no").mapInPandas(
+                _sender(transport, attempt, config.pause_seconds()), LEDGER_SCHEMA)
+            attempts.write.mode("append").parquet(ledger_path)
+    wanted.unpersist()
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -235,9 +243,6 @@ def resume_delivery(spark: SparkSession, payloads_path: str, ledger_path: str, t
 
 
 def _ledger_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a ledger was written at ``path`` (reading resolves the path eagerly)."""
-    try:
-        spark.read.schema(LEDGER_SCHEMA).parquet(path)
-        return True
-    except Exception:
-        return False
+    """Whether a ledger was written at ``path``; storage errors are raised, not taken for a no."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)

@@ -138,8 +138,10 @@ DELAY_BUCKETS = (
 def signup_arrival_delays(name: str, events: DataFrame, rules: Sequence[SignupRule]) -> DataFrame:
     """Signup events per arrival-delay bucket, with the largest delay in whole seconds."""
     types = [r.event_type for r in rules]
-    micros = F.unix_micros(F.col("server_upload_time").cast("timestamp")) \
-        - F.unix_micros(F.col("event_time").cast("timestamp"))
+    delay = F.col("server_upload_time") - F.col("event_time")  # of wall-clock times, whatever the session's time zone
+    part = lambda unit: F.extract(F.lit(unit), delay)
+    minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    micros = minutes.cast("long") * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
     rows = events.where(F.col("event_type").isin(types)).select(micros.alias("delay_us"))
     bucket = None
     for label, lo, hi in DELAY_BUCKETS:
@@ -155,12 +157,12 @@ def signup_arrival_delays(name: str, events: DataFrame, rules: Sequence[SignupRu
     ).select(F.lit(name).alias("log"), "bucket", "events", "max_delay_seconds")
 
 
-def approx_distinct_users(rows: DataFrame, keys: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users(rows: DataFrame, keys: Sequence[str], rsd: float = 0.005) -> DataFrame:
     """Exact row counts and HyperLogLog++ distinct-user estimates per key.
 
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps estimates
+    ``rsd`` is the sketch's relative standard deviation; 0.005 keeps estimates
     within 2% of the exact count with high probability while each sketch
-    stays a few kilobytes, merged map-side.
+    stays in the tens of kilobytes, merged map-side.
     """
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),

@@ -3,10 +3,15 @@
 ``profile_upload_job`` reads a CSV extract and delivers it; the direct sync
 builds profiles and delivers their records without a CSV. Both keep their
 tables in one warehouse folder: quarantine, payloads, ledger, dead letters.
+The last three are partitioned by ``run_id``, so that runs never mix: a new
+run sends all of its own batches, whatever earlier runs have delivered.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,6 +80,15 @@ def summarize_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return delivery.delivery_summary(delivery.read_ledger(spark, ledger_path))
 
 
+def new_run_id() -> str:
+    """Ids of later runs are greater."""
+    return f"run-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _run_path(warehouse: str, table: str, run_id: str) -> str:
+    return f"{warehouse.rstrip('/')}/{table}/run_id={run_id}"
+
+
 def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, warehouse: str,
                     transport, config: DeliveryConfig) -> DataFrame:
     """Store payloads, run both passes, store dead letters; one summary row.
@@ -86,8 +100,9 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
     """
     batching.check_batch_size(config.batch_size)
     transport.check()
-    wh = warehouse.rstrip("/")
-    payloads = write_payloads(records, f"{wh}/payloads", config.batch_size)
+    run_id = new_run_id()
+    payloads_path, ledger_path = (_run_path(warehouse, table, run_id) for table in ("payloads", "ledger"))
+    payloads = write_payloads(records, payloads_path, config.batch_size)
     stored = payloads.agg(F.count(F.lit(1)).alias("batches"),
                           F.coalesce(F.sum("n_records"), F.lit(0)).alias("kept")).first()
     counts = dict(counts)
@@ -97,8 +112,8 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
         row = dict(counts, batches=0, attempts=0, records_delivered=0, records_recovered=0,
                    records_failed=0, dead_letter_batches=0, success=False)
         return spark.createDataFrame([row], RUN_SUMMARY_SCHEMA)
-    ledger = delivery.deliver(spark, f"{wh}/payloads", f"{wh}/ledger", transport, config)
-    dead = replace_table(delivery.dead_letters(payloads, ledger), f"{wh}/dead_letters")
+    ledger = delivery.deliver(spark, payloads_path, ledger_path, transport, config)
+    dead = replace_table(delivery.dead_letters(payloads, ledger), _run_path(warehouse, "dead_letters", run_id))
     totals = delivery.delivery_summary(ledger).first()
     row = dict(
         counts,
@@ -151,14 +166,15 @@ def profile_sync_direct(spark: SparkSession, root: str, transport, warehouse: st
 
 
 def resume_upload_run(spark: SparkSession, warehouse: str, transport,
-                      config: DeliveryConfig = DeliveryConfig()) -> DataFrame:
-    """Restart a stopped upload run from its warehouse folder.
+                      config: DeliveryConfig = DeliveryConfig(), run_id: str | None = None) -> DataFrame:
+    """Restart a stopped upload run from its warehouse folder; the latest run unless ``run_id`` names one.
 
     Resends, from the stored payloads, every batch the run's ledger has not
     delivered, appends the new attempts and rewrites the dead letters; a
-    delivered batch is never resent.
+    batch recorded as delivered is never resent.
     """
-    wh = warehouse.rstrip("/")
-    ledger = delivery.resume_delivery(spark, f"{wh}/payloads", f"{wh}/ledger", transport, config)
-    replace_table(delivery.dead_letters(spark.read.parquet(f"{wh}/payloads"), ledger), f"{wh}/dead_letters")
+    run_id = run_id or spark.read.parquet(f"{warehouse.rstrip('/')}/payloads").agg(F.max("run_id")).first()[0]
+    payloads_path, ledger_path = (_run_path(warehouse, table, run_id) for table in ("payloads", "ledger"))
+    ledger = delivery.resume_delivery(spark, payloads_path, ledger_path, transport, config)
+    replace_table(delivery.dead_letters(spark.read.parquet(payloads_path), ledger), _run_path(warehouse, "dead_letters", run_id))
     return delivery.delivery_summary(ledger)
