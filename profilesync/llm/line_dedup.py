@@ -1,7 +1,6 @@
 """Removal of repeated lines across documents, also of slightly changed ones.
 
-Lines are compared by their words in lower case, without digits, punctuation and
-spacing. Equal lines are one line from then on. Every line gets a SimHash of
+Lines are compared by their words in lower case, without punctuation and spacing. Equal lines are one line from then on. Every line gets a SimHash of
 three blocks with 21 bits; lines that agree on a block are sorted by the rest of
 the hash, and each is compared with the two before it. Lines whose hashes differ
 in two bits or less always share a block. Pairs count as the same line when at
@@ -31,7 +30,7 @@ MOST_BITS = 16
 
 def comparable_words(line: Column) -> Column:
     """The words of ``line`` that count for its comparison."""
-    letters = F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}]+", " "))
+    letters = F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
     return F.when(letters != "", F.split(letters, " ")).otherwise(F.array().cast("array<string>"))
 
 
