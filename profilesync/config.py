@@ -119,9 +119,6 @@ class ProfileConfig:
     paid_status: str = PAID_STATUS
     signup_rules_a: tuple[SignupRule, ...] = PRODUCT_A_SIGNUP_RULES
     signup_rules_b: tuple[SignupRule, ...] = PRODUCT_B_SIGNUP_RULES
-    # Largest stage catalogue that is broadcast to the join; above it the
-    # lookup becomes a shuffle join.
-    max_broadcast_rows: int = 100_000
 
 
 @dataclass(frozen=True)

@@ -124,6 +124,25 @@ def to_attributes(bound: DataFrame) -> DataFrame:
     return attribute_rows(bound).select("external_id", "email", "record")
 
 
+def checked_rows(bound: DataFrame) -> DataFrame:
+    """Every row cleaned once: kept ones as a record, others as bound.
+
+    Columns: ``kept``, ``external_id``, ``email``, ``attrs`` (only ``phone``),
+    ``record`` and ``rejected``, a struct of the bound columns.
+    """
+    kept = F.col("_kept")
+    cleaned = clean_extract(bound)
+    attrs = attribute_struct(cleaned)
+    return cleaned.select(
+        kept.alias("kept"),
+        F.col("_external_id").alias("external_id"),
+        F.col("_email").alias("email"),
+        F.struct(F.when(kept, normalize_phone(F.col("phone"))).alias("phone")).alias("attrs"),
+        F.when(kept, record_json(attrs)).alias("record"),
+        F.when(~kept, F.struct(*EXTRACT_COLUMNS)).alias("rejected"),
+    )
+
+
 def normalize_phones(bound: DataFrame) -> DataFrame:
     return bound.select("external_id", "email", normalize_phone(F.col("phone")).alias("phone"))
 

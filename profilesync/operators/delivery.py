@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profilesync.config import DeliveryConfig
+from profilesync.sources.sinks import path_exists
 
 SUCCESS_STATUS = 201
 
@@ -208,7 +209,7 @@ def deliver(spark: SparkSession, payloads_path: str, ledger_path: str, transport
     """
     transport.check()
     payloads = spark.read.parquet(payloads_path)
-    if _ledger_exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         done = read_ledger(spark, ledger_path).select("batch_no")
         first = payloads.join(done, "batch_no", "left_anti")
     else:
@@ -230,7 +231,7 @@ def resume_delivery(spark: SparkSession, payloads_path: str, ledger_path: str, t
     """
     transport.check()
     payloads = spark.read.parquet(payloads_path)
-    if _ledger_exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         ledger = read_ledger(spark, ledger_path)
         tried = ledger.groupBy("batch_no").agg(F.bool_or("ok").alias("delivered"),
                                                F.max("attempt").alias("last_attempt"))
@@ -240,9 +241,3 @@ def resume_delivery(spark: SparkSession, payloads_path: str, ledger_path: str, t
         pending = payloads.withColumn("attempt", F.lit(1))
     send_pass(pending, transport, None, config, ledger_path)
     return read_ledger(spark, ledger_path)
-
-
-def _ledger_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a ledger was written at ``path``; storage errors are raised, not taken for a no."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from profilesync.config import CARD_YES_ENROLMENT, CARD_YES_REGISTRY, ProfileConfig
 from profilesync.functions.phones import compose_phone
 from profilesync.functions.stages import EMPTY_OBJECT, stage_object
-from profilesync.operators.sizing import broadcast_if_bounded
 
 
 def merge_card_flags(enrolments: DataFrame, registry: DataFrame,
@@ -75,16 +74,13 @@ def latest_stage_b_rows(applications: DataFrame) -> DataFrame:
 
 
 def latest_stage_b(applications: DataFrame, stages: DataFrame, time_zone: str,
-                   column: str = "hh_funnel_stage", max_broadcast_rows: int = 100_000) -> DataFrame:
+                   column: str = "hh_funnel_stage") -> DataFrame:
     """Program B: the named stage of each user's latest application, as JSON text.
 
-    The stage id is looked up after the top-1 reduction, against a catalogue
-    that is broadcast only when its size check passes.
+    The stage id is looked up after the top-1 reduction.
     """
     latest = latest_stage_b_rows(applications)
-    catalogue = broadcast_if_bounded(
-        stages.select(F.col("_id").alias("stage"), F.col("name").alias("stage_name")),
-        max_broadcast_rows)
+    catalogue = stages.select(F.col("_id").alias("stage"), F.col("name").alias("stage_name"))
     named = latest.join(catalogue, "stage", "left")
     return named.select("external_id",
                         stage_object(F.col("stage_name"), F.col("updated_at"), time_zone).alias(column))

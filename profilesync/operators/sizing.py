@@ -1,20 +1,8 @@
-"""Size checks before broadcasting a join side."""
+"""Spreading rows over tasks before CPU-heavy work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large; a large side is returned unhinted and
-    joins by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from profilesync.operators.sizing import spread
 from profilesync.plans.common import sources, warehouse_or_new
 from profilesync.plans.handoff import records_from_profiles
 from profilesync.plans.profiles import profile_build_job
+from profilesync.session import new_run_dir
 from profilesync.sources.extract import read_extract_csv
 from profilesync.sources.sinks import replace_table
 
@@ -48,7 +49,8 @@ def build_payloads(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
 
 def write_payloads(records: DataFrame, path: str, size: int) -> DataFrame:
     """Store the payloads of ``records`` before any request is made."""
-    return replace_table(batching.build_payloads(records, batching.check_batch_size(size)), path)
+    payloads = batching.build_payloads(records, batching.check_batch_size(size))
+    return replace_table(payloads.withColumn("batch_size", F.lit(size)), path)
 
 
 def send_batches(spark: SparkSession, payloads_path: str, ledger_path: str, transport,
@@ -128,29 +130,47 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
     return spark.createDataFrame([row], RUN_SUMMARY_SCHEMA)
 
 
-def _extract_counts(bound: DataFrame) -> dict:
-    r = cleaning.row_counts(bound).first()
-    return {"records_read": r["rows_read"], "records_kept": r["rows_kept"], "records_rejected": r["rows_rejected"]}
-
-
 def upload_extract(spark: SparkSession, extract: DataFrame, transport, warehouse: str,
                    config: DeliveryConfig = DeliveryConfig()) -> DataFrame:
-    """Clean an extract of text cells, quarantine bad rows and deliver the rest."""
+    """Clean an extract of text cells, quarantine bad rows and deliver the rest.
+
+    The extract is read and cleaned once. ``quarantine`` and ``phone_audit``
+    (sent records whose phone is not in international form) describe the latest run.
+    """
     batching.check_batch_size(config.batch_size)
     transport.check()
     wh = warehouse.rstrip("/")
-    bound = cleaning.bind_extract_columns(spread(extract))
-    replace_table(cleaning.quarantine_rows(bound), f"{wh}/quarantine")
-    return deliver_records(spark, cleaning.to_attributes(bound), _extract_counts(bound), wh, transport, config)
+    rows = replace_table(cleaning.checked_rows(cleaning.bind_extract_columns(spread(extract))),
+                         new_run_dir(spark, "cleaned-extract"))
+    rejected, kept = rows.where("not kept"), rows.where("kept")
+    replace_table(rejected.select("rejected.*", F.lit(cleaning.REJECT_MISSING_IDENTIFIER).alias("reject_reason")),
+                  f"{wh}/quarantine")
+    replace_table(cleaning.audit_phones(kept), f"{wh}/phone_audit")
+    return deliver_records(spark, kept.select("external_id", "email", "record"), {"records_read": rows.count()},
+                           wh, transport, config)
 
 
 def profile_upload_job(spark: SparkSession, csv_path: str, transport, warehouse: str | None = None,
-                       config: DeliveryConfig = DeliveryConfig()) -> DataFrame:
-    """Upload a CSV profile extract (path or object-store URI) in batches with one retry."""
+                       config: DeliveryConfig = DeliveryConfig(), multi_line: bool = True) -> DataFrame:
+    """Upload a CSV profile extract (path or object-store URI) in batches with one retry.
+
+    Turn ``multi_line`` off for a large single file without line breaks in cells.
+    """
     batching.check_batch_size(config.batch_size)
     transport.check()
     wh = warehouse_or_new(spark, warehouse, "profile-upload")
-    return upload_extract(spark, read_extract_csv(spark, csv_path), transport, wh, config)
+    return upload_extract(spark, read_extract_csv(spark, csv_path, multi_line), transport, wh, config)
+
+
+def run_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every request of the runs in ``warehouse``, as the send-log reports read it.
+
+    The ledger's columns with ``run_id``, ``n_batches`` (that the run planned) and ``batch_size``.
+    """
+    wh = warehouse.rstrip("/")
+    plans = spark.read.parquet(f"{wh}/payloads").groupBy("run_id").agg(
+        F.count("*").alias("n_batches"), F.max("batch_size").alias("batch_size"))
+    return spark.read.parquet(f"{wh}/ledger").join(plans, "run_id")
 
 
 def profile_sync_direct(spark: SparkSession, root: str, transport, warehouse: str | None = None,

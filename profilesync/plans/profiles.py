@@ -31,8 +31,7 @@ def latest_stage_a(spark: SparkSession, root: str, config: ProfileConfig = Profi
 def latest_stage_b(spark: SparkSession, root: str, config: ProfileConfig = ProfileConfig()) -> DataFrame:
     """Program B: latest application stage per user, named from the catalogue, as JSON text."""
     src = sources(spark, root)
-    return profile.latest_stage_b(src.applications_b, src.stages, config.time_zone,
-                                  max_broadcast_rows=config.max_broadcast_rows)
+    return profile.latest_stage_b(src.applications_b, src.stages, config.time_zone)
 
 
 def compose_phone(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +54,7 @@ def assemble_from(src: SourceTables, channels: DataFrame, config: ProfileConfig)
         enrolment.course_list(active_pairs(src, config), "in_progress_business"),
         enrolment.course_list(completed_pairs(src, config), "completed_business"),
         profile.latest_stage_a(src.applications_a, config.time_zone),
-        profile.latest_stage_b(src.applications_b, src.stages, config.time_zone,
-                               max_broadcast_rows=config.max_broadcast_rows),
+        profile.latest_stage_b(src.applications_b, src.stages, config.time_zone),
         profile.merge_card_flags(src.enrolments_a, src.card_registry),
     )
 
@@ -85,8 +83,7 @@ def stage_distribution(spark: SparkSession, root: str, config: ProfileConfig = P
     """Users per (program, latest stage name); NULL name for ``{}``."""
     src = sources(spark, root)
     a = profile.latest_stage_a(src.applications_a, config.time_zone, column="stage")
-    b = profile.latest_stage_b(src.applications_b, src.stages, config.time_zone, column="stage",
-                               max_broadcast_rows=config.max_broadcast_rows)
+    b = profile.latest_stage_b(src.applications_b, src.stages, config.time_zone, column="stage")
     both = a.select(F.lit(config.program_a_tag).alias("program"), "stage").unionByName(
         b.select(F.lit(config.program_b_tag).alias("program"), "stage"))
     named = both.select("program", F.get_json_object("stage", "$.funnel_name").alias("funnel_name"))

@@ -1,17 +1,15 @@
-"""Keeping the profile table current by merging recomputed rows.
+"""Keeping the profile table current.
 
 The table is a folder of snapshots ``v=<n>`` plus a manifest per committed
 snapshot. A run
 
-1. fingerprints the source tables (paths, sizes and modification times of
-   their files, hashed in Spark from file metadata, without reading data);
+1. fingerprints the source files (paths, sizes and modification times, without
+   reading data) and the settings of the build;
 2. stops if the latest manifest already reflects that fingerprint;
-3. recomputes profiles and merges them into the latest snapshot by
-   ``external_id``: rows equal in every column are carried over from the old
-   snapshot, changed and new rows come from the recomputation, and rows of
-   accounts that disappeared are dropped (a full outer join on the user key);
-4. writes the next snapshot, then its manifest with the fingerprint and the
-   numbers of inserted, updated, deleted and unchanged rows.
+3. computes the profiles once, as the next snapshot: changed rows replace the old
+   ones, new accounts come in and rows of removed accounts go;
+4. compares both snapshots by ``external_id`` and writes the manifest with the
+   fingerprint and the numbers of inserted, updated, deleted and unchanged ids.
 
 The manifest is the commit point: a run stopped before it leaves a snapshot
 folder that no manifest names, and the next run overwrites it, so a restarted
@@ -21,16 +19,17 @@ run ends in the same table as an uninterrupted one.
 from __future__ import annotations
 
 import datetime as _dt
-import json
+import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from profilesync.config import ProfileConfig
 from profilesync.operators.profile import PROFILE_COLUMNS
 from profilesync.plans.common import sources, warehouse_or_new
 from profilesync.plans.profiles import build_profiles
-from profilesync.sources.schemas import PROFILES, SCHEMAS
+from profilesync.sources.schemas import PROFILES
+from profilesync.sources.sinks import path_exists
 
 PROFILE_SOURCES = ("event_log_a", "event_log_b", "accounts", "applications_a", "applications_b",
                    "enrolments_a", "enrolments_b", "stages", "card_registry")
@@ -38,84 +37,57 @@ MANIFEST_SCHEMA = "version long, fingerprint string, committed_at string, rows l
                   "updated long, deleted long, unchanged long"
 
 
-def source_fingerprint(spark: SparkSession, root: str, names=PROFILE_SOURCES) -> str:
-    """Hash of the source files' paths, sizes and modification times."""
+def build_fingerprint(spark: SparkSession, root: str, config: ProfileConfig, names=PROFILE_SOURCES) -> str:
+    """Hash of the source files' paths, sizes and modification times, and of the settings."""
     src = sources(spark, root)
-    parts = []
-    for name in names:
-        files = src.read(name).select(
-            F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
-            F.col("_metadata.file_modification_time").cast("long").alias("t"),
-        ).distinct()
-        parts.append(files.select(F.lit(name).alias("table"), "p", "s", "t"))
-    files = parts[0]
-    for p in parts[1:]:
-        files = files.unionByName(p)
-    digest = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_xor(F.xxhash64("table", "p", "s", "t")).alias("h"),
-    ).first()
-    return f"{digest['n']}-{digest['h']}"
-
-
-def _manifests(spark: SparkSession, table: str) -> list:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(f"{table}/_manifests").orderBy("version").collect()
-    except Exception:
-        return []
-
-
-def _row_hash(df: DataFrame) -> DataFrame:
-    payload = F.to_json(F.struct(*[F.col(c) for c in PROFILE_COLUMNS if c != "external_id"]),
-                        {"ignoreNullFields": "false"})
-    return df.select("external_id", F.sha2(payload, 256).alias("h"))
-
-
-def merge_profiles(old: DataFrame | None, fresh: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merged table and per-key change kinds of ``fresh`` against ``old``."""
-    if old is None:
-        kinds = fresh.select("external_id", F.lit("inserted").alias("kind"))
-        return fresh, kinds
-    o = _row_hash(old).withColumnRenamed("h", "old_h")
-    n = _row_hash(fresh).withColumnRenamed("h", "new_h")
-    kinds = o.join(n, "external_id", "full").select(
-        "external_id",
-        F.when(F.col("old_h").isNull(), "inserted")
-        .when(F.col("new_h").isNull(), "deleted")
-        .when(F.col("old_h") == F.col("new_h"), "unchanged")
-        .otherwise("updated").alias("kind"),
-    )
-    unchanged = kinds.where(F.col("kind") == "unchanged").select("external_id")
-    carried = old.join(unchanged, "external_id", "left_semi")
-    replaced = fresh.join(unchanged, "external_id", "left_anti")
-    return carried.unionByName(replaced), kinds
+    files = spark.read.format("binaryFile").load([src.path(name) for name in names])
+    digest = files.agg(F.count("*").alias("n"),
+                       F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+    settings = hashlib.sha256(repr(config).encode()).hexdigest()
+    return f"{digest['n']}-{digest['h']}-{settings}"
+
+
+def _latest_manifest(spark: SparkSession, table: str) -> Row | None:
+    if not path_exists(spark, f"{table}/_manifests"):
+        return None
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{table}/_manifests").orderBy(F.desc("version")).first()
+
+
+def change_counts(old: DataFrame, new: DataFrame) -> dict[str, int]:
+    """How many ids were inserted, updated, deleted or left unchanged between two profile tables.
+
+    An id's rows are compared as a whole, so repeated and NULL ids count once.
+    """
+    def hashed(profiles: DataFrame, side: int) -> DataFrame:
+        return profiles.select("external_id", F.lit(side).alias("side"), F.xxhash64(*PROFILE_COLUMNS).alias("h"))
+
+    rows = lambda side: F.sort_array(F.collect_list(F.when(F.col("side") == side, F.col("h"))))
+    ids = hashed(old, 0).union(hashed(new, 1)).groupBy("external_id").agg(rows(0).alias("before"), rows(1).alias("after"))
+    kind = (F.when(F.size("before") == 0, "inserted").when(F.size("after") == 0, "deleted")
+            .when(F.col("before") == F.col("after"), "unchanged").otherwise("updated"))
+    found = {r["kind"]: r["count"] for r in ids.groupBy(kind.alias("kind")).count().collect()}
+    return {k: found.get(k, 0) for k in ("inserted", "updated", "deleted", "unchanged")}
 
 
 def refresh_profiles(spark: SparkSession, root: str, table: str,
                      config: ProfileConfig = ProfileConfig()) -> DataFrame:
-    """Bring the profile table at ``table`` up to date with the sources; return it."""
-    fingerprint = source_fingerprint(spark, root)
-    done = _manifests(spark, table)
-    latest = done[-1] if done else None
+    """Bring the profile table at ``table`` up to date with the sources and settings; return it."""
+    fingerprint = build_fingerprint(spark, root, config)
+    latest = _latest_manifest(spark, table)
+    snapshot = lambda version: spark.read.schema(PROFILES).parquet(f"{table}/v={version}")
     if latest is not None and latest["fingerprint"] == fingerprint:
-        return spark.read.schema(PROFILES).parquet(f"{table}/v={latest['version']}")
-    old = spark.read.schema(PROFILES).parquet(f"{table}/v={latest['version']}") if latest else None
-    fresh = build_profiles(spark, root, config)
-    merged, kinds = merge_profiles(old, fresh)
-    version = (latest["version"] + 1) if latest else 1
-    snapshot = f"{table}/v={version}"
-    merged.select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(snapshot)
-    counts = {r["kind"]: r["n"] for r in kinds.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-    stored = spark.read.schema(PROFILES).parquet(snapshot)
+        return snapshot(latest["version"])
+    version = latest["version"] + 1 if latest else 1
+    build_profiles(spark, root, config).select(*PROFILE_COLUMNS).write.mode("overwrite").parquet(f"{table}/v={version}")
+    new = snapshot(version)
     manifest = {
         "version": version, "fingerprint": fingerprint,
-        "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(),
-        "rows": stored.count(),
-        **{k: counts.get(k, 0) for k in ("inserted", "updated", "deleted", "unchanged")},
+        "committed_at": _dt.datetime.now(_dt.timezone.utc).isoformat(), "rows": new.count(),
+        **change_counts(snapshot(latest["version"]) if latest else new.limit(0), new),
     }
     spark.createDataFrame([manifest], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite") \
         .json(f"{table}/_manifests/version={version}")
-    return stored
+    return new
 
 
 def profile_merge_refresh(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -123,6 +95,3 @@ def profile_merge_refresh(spark: SparkSession, root: str, warehouse: str | None
     """Refresh the profile table below ``warehouse``; returns the table after the run."""
     wh = warehouse_or_new(spark, warehouse, "profile-refresh")
     return refresh_profiles(spark, root, f"{wh}/profiles_table", config)
-
-
-__all__ = ["refresh_profiles", "profile_merge_refresh", "merge_profiles", "source_fingerprint", "SCHEMAS"]

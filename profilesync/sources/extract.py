@@ -10,9 +10,17 @@ one file per partition.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Files whose header rows are read at the same time.
+HEADER_READERS = 16
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -27,11 +35,26 @@ def read_csv_as_text(spark: SparkSession, path: str, multi_line: bool = True) ->
 
     ``path`` may be a file, a folder or an object-store URI. ``multi_line``
     allows quoted line breaks; turn it off for very large single files whose
-    cells never contain line breaks, so that they split across tasks.
+    cells never contain line breaks, so that they split across tasks. Files of
+    one folder may order their columns differently or lack some: cells are bound
+    by each file's own header, and a missing column is NULL.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false")
     reader = reader.option("multiLine", "true" if multi_line else "false")
-    return reader.csv(path)
+    table = reader.csv(path)
+    files = [unquote(f) for f in table.inputFiles()]
+    if len(files) < 2:
+        return table
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        headers = pool.map(lambda file: tuple(reader.csv(file).columns), files)
+    by_header = defaultdict(list)
+    for file, header in zip(files, headers):
+        if header:
+            by_header[header].append(file)
+    if len(by_header) < 2:
+        return table
+    parts = [reader.csv(same) for same in by_header.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def read_extract_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

@@ -17,6 +17,12 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something was written at ``path``; storage errors are raised, not taken for a no."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Add the rows of ``df`` to the table at ``path``."""
     df.write.mode("append").parquet(path)

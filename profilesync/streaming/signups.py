@@ -11,7 +11,8 @@ checkpoint, so a stopped query restarts where it left off.
   non-NULL channel so far) and writes the users each micro-batch changed
   into that batch's own folder of the channel table; a replayed batch
   overwrites its folder. The maximum is order-independent, so the current
-  channel of a user is the maximum over its update rows.
+  channel of a user is the maximum over its update rows. Every 50 micro-batches
+  are folded into a snapshot, so that reads stay short.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ from profilesync.config import ProfileConfig
 from profilesync.operators.attribution import attribute_signups, resolve_channel
 from profilesync.plans.common import warehouse_or_new
 from profilesync.sources.schemas import EVENT_LOG
+from profilesync.sources.sinks import path_exists
+
+#: The stream's signup table. Batch builds replace ``signup_channels`` whole, which a stream's table must not be.
+LIVE_TABLE = "signup_channels_live"
+#: Micro-batches after which the current channels are folded into a snapshot.
+SNAPSHOT_EVERY = 50
 
 
 def event_streams(spark: SparkSession, path_a: str, path_b: str, max_files_per_trigger: int | None = None):
@@ -53,6 +60,9 @@ def stream_signup_channels(spark: SparkSession, path_a: str, path_b: str, table:
 def _write_updates(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/updates/batch={batch_id}")
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            current = current_channels(batch.sparkSession, table, before=batch_id)
+            current.write.mode("overwrite").parquet(f"{table}/snapshots/upto={batch_id}")
     return write
 
 
@@ -69,10 +79,19 @@ def stream_channel_per_user(spark: SparkSession, path_a: str, path_b: str, table
     return writer.start()
 
 
-def current_channels(spark: SparkSession, table: str) -> DataFrame:
-    """Each user's current channel from the update folders of the channel table."""
-    updates = spark.read.schema("user_id string, business string").parquet(f"{table}/updates")
-    return updates.groupBy("user_id").agg(F.max("business").alias("business"))
+def current_channels(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """Each user's current channel: the latest snapshot and the updates after it.
+
+    ``before`` leaves out snapshots from that micro-batch on.
+    """
+    rows = spark.read.schema("user_id string, business string, batch long").parquet(f"{table}/updates")
+    if path_exists(spark, f"{table}/snapshots"):
+        snapshots = spark.read.schema("user_id string, business string, upto long").parquet(f"{table}/snapshots")
+        usable = snapshots if before is None else snapshots.where(F.col("upto") < before)
+        last = usable.agg(F.max("upto")).first()[0]
+        if last is not None:
+            rows = rows.where(F.col("batch") > last).union(snapshots.where(F.col("upto") == last))
+    return rows.groupBy("user_id").agg(F.max("business").alias("business"))
 
 
 def log_files(root: str, name: str) -> str:
@@ -84,9 +103,9 @@ def signup_channels_stream(spark: SparkSession, root: str, warehouse: str | None
     """Run the signup stream over both logs until caught up; return the signup table."""
     wh = warehouse_or_new(spark, warehouse, "signup-stream")
     q = stream_signup_channels(spark, log_files(root, "event_log_a"), log_files(root, "event_log_b"),
-                               f"{wh}/signup_channels", f"{wh}/checkpoints/signup_channels")
+                               f"{wh}/{LIVE_TABLE}", f"{wh}/checkpoints/signup_channels")
     q.awaitTermination()
-    return spark.read.parquet(f"{wh}/signup_channels").select("user_id", "business")
+    return spark.read.parquet(f"{wh}/{LIVE_TABLE}").select("user_id", "business")
 
 
 def channel_per_user_stream(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
 
 from pyspark.sql import functions as F
 
+from profilesync.config import ProfileConfig
 from profilesync.operators import cleaning
+from profilesync.operators.attribution import attribute_signups
 from profilesync.plans import attribution, handoff, profiles, quality, refresh
 from profilesync.streaming import signups
 from tests.conftest import data_dir
@@ -42,6 +45,36 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     assert after.exceptAll(full).count() == 0 and full.exceptAll(after).count() == 0
     again = refresh.refresh_profiles(spark, data_dir("sf0.01"), table)
     assert again.inputFiles() == after.inputFiles()
+    earlier = ProfileConfig(as_of=dt.date(2025, 1, 1))
+    changed = refresh.refresh_profiles(spark, data_dir("sf0.01"), table, earlier)
+    assert changed.exceptAll(profiles.build_profiles(spark, data_dir("sf0.01"), earlier)).count() == 0
+    assert changed.exceptAll(full).count() > 0
+    counts = spark.read.json(f"{table}/_manifests").where("version = 3").first()
+    assert counts["inserted"] == counts["deleted"] == 0 and counts["updated"] == changed.exceptAll(full).count()
+
+
+def test_stream_and_batch_build_share_a_warehouse(spark, scratch_dir):
+    logs, warehouse = f"{scratch_dir}/logs", f"{scratch_dir}/warehouse"
+    for name in ("event_log_a", "event_log_b"):
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").write.parquet(f"{logs}/{name}.parquet")
+    signups.signup_channels_stream(spark, logs, warehouse)
+    once = attribution.signup_attribution_job(spark, logs, warehouse).count()
+    spark.read.parquet(f"{data_dir('odd')}/event_log_a.parquet").write.parquet(f"{logs}/event_log_a_later.parquet")
+    later = spark.read.parquet(f"{data_dir('odd')}/event_log_a.parquet")
+    matching = attribute_signups([(later, ProfileConfig().signup_rules_a)]).count()
+    assert signups.signup_channels_stream(spark, logs, warehouse).count() == once + matching
+    assert spark.read.parquet(f"{warehouse}/signup_channels").count() == once
+
+
+def test_channel_updates_are_folded_into_snapshots(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(signups, "SNAPSHOT_EVERY", 2)
+    write = signups._write_updates(scratch_dir)
+    for batch_id, rows in enumerate([[("u", "a"), ("v", None)], [("u", "b")], [("v", "c")], [("w", "d")], [("u", "e")]]):
+        batch = spark.createDataFrame(rows, "user_id string, business string")
+        write(batch, batch_id)
+        write(batch, batch_id)
+    assert {tuple(r) for r in signups.current_channels(spark, scratch_dir).collect()} == {("u", "e"), ("v", "c"), ("w", "d")}
+    assert {r["upto"] for r in spark.read.parquet(f"{scratch_dir}/snapshots").collect()} == {1, 3}
 
 
 def test_signup_stream_restart_adds_nothing(spark, scratch_dir):

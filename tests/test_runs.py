@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from profilesync.config import DeliveryConfig
 from profilesync.functions.json import parse_json_strict
 from profilesync.functions.stages import utc_iso_seconds
+from profilesync.operators import sendlog
 from profilesync.plans import delivery as jobs
 
 
@@ -29,6 +32,24 @@ def test_second_run_in_one_warehouse_sends_all_of_its_records(spark, scratch_dir
     assert jobs.resume_upload_run(spark, scratch_dir, AcceptAll(), config).first()["records_delivered"] == 120
 
 
+def test_upload_of_files_with_different_column_orders(spark, scratch_dir):
+    """The identifiers and phones are made up for the test."""
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    for name, text in {"one.csv": "external_id,email,phone\nu1,a@example.com,01012345678\n,,1\n",
+                       "two files.csv": "first_name,email,external_id,phone\nMina,b@example.com,u2,12345\n"}.items():
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+    config = DeliveryConfig(max_rate=None, batch_size=1)
+    summary = jobs.profile_upload_job(spark, folder, AcceptAll(), f"{scratch_dir}/wh", config).first()
+    assert (summary["records_read"], summary["records_kept"], summary["records_rejected"]) == (3, 2, 1)
+    sent = "".join(r["payload"] for r in spark.read.parquet(f"{scratch_dir}/wh/payloads").collect())
+    assert '"email":"b@example.com","external_id":"u2","first_name":"Mina"' in sent and '"external_id":"u1"' in sent
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/wh/phone_audit").collect()] == [("b@example.com", "12345")]
+    assert spark.read.parquet(f"{scratch_dir}/wh/quarantine").first()["phone"] == "1"
+    report = sendlog.run_report(jobs.run_log(spark, f"{scratch_dir}/wh")).first()
+    assert (report["n_batches"], report["batches_delivered"], report["complete"]) == (2, 2, True)
+
+
 @pytest.mark.parametrize("text, valid", [
     ("[1]", True), ("[1]]", False), ('{"a":1}', True), ('{"a":1} x', False), ('{"brand":"kdt"}] x', False), ("1,2", False),
 ])
