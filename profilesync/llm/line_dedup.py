@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from profilesync.llm.components import connected_groups
 from profilesync.llm.storage import stored
-from profilesync.llm.words import bind
 
 LEAST_WORDS = 5
 SIMILAR = 0.85
@@ -29,9 +28,8 @@ MOST_BITS = 16
 
 
 def comparable_words(line: Column) -> Column:
-    """The words of ``line`` that count for its comparison."""
-    letters = F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-    return F.when(letters != "", F.split(letters, " ")).otherwise(F.array().cast("array<string>"))
+    """The words of ``line`` that count for its comparison; one empty word if it has none."""
+    return F.split(F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def word_letters(words: Column) -> Column:
@@ -43,30 +41,29 @@ def word_letters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def simhash_blocks(words: Column) -> Column:
-    """The SimHash of ``words`` as an array of ``BLOCKS`` numbers with ``BLOCK_BITS`` bits.
+def simhash_blocks(lines: DataFrame) -> DataFrame:
+    """The SimHash of each different ``line`` over its ``letters``, as an array ``blocks`` of ``BLOCKS`` numbers.
 
-    A long number holds the counts of three hash bits side by side, one per block.
+    Every letter is a row that is summed at once, so that hot lines and long ones
+    need no more memory. A long number holds the counts of three hash bits side by
+    side, one per block of ``BLOCK_BITS`` bits.
     """
     ones = sum(1 << (BLOCK_BITS * block) for block in range(BLOCKS))
-    bits = F.array(*[F.lit(i) for i in range(BLOCK_BITS)])
+    letters = lines.select("line", "letters").distinct().select("line", F.explode(F.split("letters", "")).alias("letter"))
+    hashes = letters.where("letter != ''").select("line", F.xxhash64("letter").alias("h"))
+    counts = hashes.groupBy("line").agg(F.count("*").alias("size"), *[
+        F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(ones))).alias(f"bit{bit}") for bit in range(BLOCK_BITS)])
 
-    def add(counts: Column, word: Column) -> Column:
-        return bind(F.xxhash64(word), lambda h: F.zip_with(
-            counts, bits, lambda c, i: c + F.call_function("shiftrightunsigned", h, i).bitwiseAND(F.lit(ones))))
+    def block_value(block: int) -> Column:
+        count = lambda bit: F.shiftrightunsigned(f"bit{bit}", BLOCK_BITS * block).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+        return sum(((count(bit) * 2 > F.col("size")).cast("long") * (1 << bit) for bit in range(BLOCK_BITS)), F.lit(0))
 
-    def block_value(counts: Column, size: Column, block: int) -> Column:
-        count = lambda c: F.shiftrightunsigned(c, BLOCK_BITS * block).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-        return F.aggregate(counts, F.lit(0).cast("long"), lambda done, c: done * 2 + (count(c) * 2 > size).cast("long"))
-
-    zeros = F.array_repeat(F.lit(0).cast("long"), BLOCK_BITS)
-    return bind(words, lambda w: bind(F.aggregate(w, zeros, add), lambda c: F.array(
-        *[block_value(c, F.size(w), block) for block in range(BLOCKS)])))
+    return counts.select("line", F.array(*[block_value(block) for block in range(BLOCKS)]).alias("blocks"))
 
 
 def _similar_lines(lines: DataFrame) -> DataFrame:
-    """Links between different lines, given as ``line`` (an id), ``letters`` and ``blocks``."""
-    hashed = lines.select("line", "blocks").distinct().select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
+    """Links between different lines, given as ``line`` (an id) and ``letters``."""
+    hashed = simhash_blocks(lines).select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
     near = Window.partitionBy("block", "value").orderBy("blocks", "line")
     own = F.struct("line", "blocks")
     pairs = hashed.select("line", "blocks", F.array(F.lag(own, 1).over(near), F.lag(own, 2).over(near)).alias("others"))
@@ -90,10 +87,9 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     text_key = F.xxhash64("text")
     lines = documents.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     words = lines.select("doc_id", "text_key", "line_no", comparable_words(F.col("text")).alias("words"))
-    words = words.where(F.size("words") >= LEAST_WORDS)
     lines = stored(words.select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"),
-                                word_letters(F.col("words")).alias("letters"), simhash_blocks(F.col("words")).alias("blocks")),
-                   "dedup-lines")
+                                word_letters(F.col("words")).alias("letters")),
+                   "dedup-lines").where(F.length("letters") >= LEAST_WORDS)  # after storing, so that words are found once
     links = stored(_similar_lines(lines), "dedup-links")
     groups = connected_groups(links).withColumnRenamed("node", "line")
     places = lines.join(groups, "line", "left").select(
