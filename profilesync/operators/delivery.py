@@ -48,6 +48,13 @@ LEDGER_SCHEMA = T.StructType([
 LEDGER_COLUMNS = ("batch_no", "attempt", "n_records", "ok", "status", "detail")
 
 
+class _NoRedirects(urllib.request.HTTPRedirectHandler):
+    """Reports a redirect as the response, so that the token never goes to another host."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        return None
+
+
 class HttpTransport:
     """POST JSON payloads with a bearer token read from the environment.
 
@@ -74,7 +81,7 @@ class HttpTransport:
             headers={"Content-Type": "application/json", "Authorization": f"Bearer {token}"},
         )
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout_seconds) as resp:
+            with urllib.request.build_opener(_NoRedirects).open(req, timeout=self.timeout_seconds) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as e:
             return e.code, e.read().decode("utf-8", errors="replace")
