@@ -14,10 +14,12 @@ the size band of the smaller set. Per band, the cheaper of two allocations is us
 * large sets: only equal segments, one more than differences, or fewer where at
   least 25 segments are still expected to stay equal (a miss has odds below 1e-10).
 
-Documents with a common segment are candidates. Groups of up to five are
-compared completely. In larger ones all are compared with one document, which
-differs from segment to segment, so the work grows with the group and not with its
-square. Every candidate link is verified on the whole texts.
+Documents with a common segment are candidates. Up to five are compared
+completely. Of more, all are compared with one document, which differs from
+segment to segment, so the work grows with their number and not with its square.
+Then those still in different groups are also compared with the one that has most
+segments in common with others, as it is nearest to the middle of its group. Every
+candidate link is verified on the whole texts.
 
 Words are runs of characters other than space and \\t to \\r, with A-Z in lower
 case. NULL and empty texts have empty sets and are linked with nothing, as are
@@ -33,7 +35,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesync.llm.arrow import Batches, in_slices
@@ -113,43 +115,50 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _set_keys(batches: Batches) -> Batches:
+def _describe(batches: Batches) -> Batches:
+    """Size, key and segment codes of each document's set."""
     shingle = Shingler()
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, 500_000):
         sets = [shingle(text) for text in batch["text"].to_pylist()]
+        codes = [signatures(s).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+        ends = np.cumsum([0, *map(len, codes)]).astype(np.int32)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
-            "set_key": pa.array([int(_mix(s).sum().view(np.int64)) for s in sets], pa.int64())})
+            "set_key": pa.array([int(_mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
+            "codes": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *codes])))})
 
 
-def _index(batches: Batches) -> Batches:
-    shingle = Shingler()
-    for batch in in_slices(batches, 500_000):
-        found = [(doc, signatures(s)) for doc, s in zip(batch["doc_id"].to_pylist(), map(shingle, batch["text"].to_pylist()))
-                 if len(s) and doc is not None]
-        if found:
-            docs = np.repeat(np.array([doc for doc, _ in found], np.int64), [len(codes) for _, codes in found])
-            codes = np.concatenate([codes for _, codes in found]).view(np.int64)
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(docs), "code": pa.array(codes)})
+def _columns(batches: Batches, *names: str) -> list[np.ndarray]:
+    """Whole columns of a partition."""
+    parts = [[batch[name].to_numpy(zero_copy_only=False) for name in names] for batch in batches]
+    return [np.concatenate([np.empty(0, np.int64), *column]) for column in zip(*parts)] or [np.empty(0, np.int64)] * len(names)
+
+
+def _shared(batches: Batches) -> Batches:
+    """The rows of a partition whose segment stands in another row too."""
+    docs, codes = _columns(batches, "doc_id", "code")
+    order = np.argsort(codes >> 1)
+    docs, codes = docs[order], codes[order]
+    same = codes[1:] >> 1 == codes[:-1] >> 1
+    kept = (np.append(False, same) | np.append(same, False))[:len(codes)]
+    yield pa.RecordBatch.from_pydict({"doc_id": pa.array(docs[kept]), "code": pa.array(codes[kept])})
 
 
 def _pair_up(batches: Batches) -> Batches:
-    """Candidates among the rows of a partition, which holds all rows of its segments."""
-    parts = [(b["code"].to_numpy(zero_copy_only=False), b["doc_id"].to_numpy(zero_copy_only=False)) for b in batches]
-    if not parts:
-        return
-    codes, docs = (np.concatenate(x) for x in zip(*parts))
+    """Candidates of different groups among the rows of a partition, which holds all rows of its segments."""
+    docs, codes, sizes, groups, rank = _columns(batches, "doc_id", "code", "n_shingles", "group", "rank")
     key, left_out = codes >> 1, codes & 1
-    order = np.lexsort((_mix((docs ^ codes).view(np.uint64)), left_out, key))
-    key, docs, left_out = key[order], docs[order], left_out[order]
-    start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    order = np.lexsort((docs, rank, left_out, key))
+    key, docs, left_out, sizes, groups = (x[order] for x in (key, docs, left_out, sizes, groups))
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
     first = np.repeat(start, np.diff(np.append(start, len(key))))
     at, pairs = np.arange(len(key)), []
     for nth in range(COMPARED):
         hub = first + nth
         other = np.flatnonzero((at > hub) & ((nth == 0) | (at - first <= COMPARED)))
         hub = hub[other]
-        fits = (left_out[hub] == 0) & (docs[hub] != docs[other])
+        alike = 3 * np.maximum(sizes[hub], sizes[other]) <= 4 * np.minimum(sizes[hub], sizes[other])
+        fits = (left_out[hub] == 0) & (groups[hub] != groups[other]) & alike
         pairs.append(np.stack([np.minimum(docs[hub], docs[other])[fits], np.maximum(docs[hub], docs[other])[fits]]))
     pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
     yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
@@ -177,32 +186,35 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "a", "part").applyInArrow(_verify, "a long, b long")
 
 
+def _candidates(members: DataFrame, rank: Column) -> DataFrame:
+    """Candidates in the segments of ``members``; those lowest in ``rank`` are compared with the others."""
+    return members.withColumn("rank", rank).repartition(F.shiftright("code", 1)).mapInArrow(_pair_up, "a long, b long").distinct()
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the smallest linked ``doc_id``."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(documents.mapInArrow(_set_keys, "doc_id long, n_shingles long, set_key long"), "shingle-sets")
+    sets = stored(documents.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long, codes array<long>"), "shingle-sets")
     known = sets.where("doc_id is not null and n_shingles > 0")
     copies = known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = stored(known.join(copies, ["set_key", "n_shingles"]).select("doc_id", "first", "n_shingles").distinct(), "shingle-copies")
 
-    codes = documents.mapInArrow(_index, "doc_id long, code long")
-    candidates = codes.repartition(F.shiftright("code", 1)).mapInArrow(_pair_up, "a long, b long").distinct()
-    for side in ("a", "b"):
-        first = copies.select(F.col("doc_id").alias(side), F.col("first").alias(f"{side}1"), F.col("n_shingles").alias(f"{side}_size"))
-        candidates = candidates.join(first, side)
-    candidates = stored(candidates.where("a1 != b1 and 3 * greatest(a_size, b_size) <= 4 * least(a_size, b_size)").select(
-        F.least("a1", "b1").alias("a"), F.greatest("a1", "b1").alias("b")).distinct(), "shingle-candidates")
+    codes = known.select("doc_id", F.explode("codes").alias("code")).repartition(F.shiftright("code", 1))
+    members = stored(codes.mapInArrow(_shared, "doc_id long, code long").join(copies, "doc_id").select(
+        F.col("first").alias("doc_id"), "code", "n_shingles").distinct(), "shingle-segments")
+    by_chance = F.xxhash64("doc_id", F.shiftright("code", 1))
+    candidates = stored(_candidates(members.withColumn("group", F.col("doc_id")), by_chance), "shingle-candidates")
+    texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingle-texts")
 
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(documents.join(wanted, "doc_id", "left_semi"), "shingle-texts")
     # One link for each document usually joins its group; the others are needed only between groups.
     tried = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = stored(copies.select("first", "doc_id").union(_verified(tried, texts)), "shingle-links")
     groups = connected_groups(links)
-    rest = candidates.join(tried, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        rest = rest.join(groups.withColumnsRenamed({"node": side, "component": f"{side}_group"}), side, "left")
-    rest = rest.where("coalesce(a_group, a) != coalesce(b_group, b)").select("a", "b")
+    common = members.groupBy("doc_id").agg(F.count("*").alias("common")).join(groups, F.col("doc_id") == F.col("node"), "left")
+    members = members.join(common, "doc_id").select(
+        "doc_id", "code", "n_shingles", "common", F.coalesce("component", "doc_id").alias("group"))
+    rest = _candidates(members, by_chance).union(_candidates(members, -F.col("common"))).distinct()
+    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "shingle-rest")
     groups = connected_groups(groups.union(_verified(rest, texts).select("b", "a")))
     return sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -71,6 +71,7 @@ def test_shingle_groups_equal_brute_force(documents):
                     group[a] = group[b] = min(group[a], group[b])
     for row in shingle_join.near_duplicate_groups(documents).where("doc_id is not null").collect():
         assert (row["n_shingles"], row["component_id"]) == (len(sets[row["doc_id"]]), group[row["doc_id"]])
+    assert shingle_join.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
 def test_repeated_lines_stay_once(spark):
