@@ -1,11 +1,21 @@
 """Removal of repeated lines across documents, also of slightly changed ones.
 
-Lines are compared by their words in lower case, without punctuation and spacing. Equal lines are one line from then on. Every line gets a SimHash of
-three blocks with 21 bits; lines that agree on a block are sorted by the rest of
-the hash, and each is compared with the two before it. Lines whose hashes differ
-in two bits or less always share a block. Pairs count as the same line when at
-least ``SIMILAR`` of their words are equal by edit distance. Of each connected
-group of lines, the first occurrence (by ``doc_id``, then line) stays in its text.
+Lines are compared by their words in lower case, without punctuation and spacing.
+Equal lines are one line from then on. Two lines count as the same when at least
+``SIMILAR`` of their words are equal by edit distance. Of each connected group of
+lines, the first occurrence (by ``doc_id``, then line) stays in its text.
+
+Search. An edit changes at most ``RUN`` of a line's runs of ``RUN`` words, so similar
+lines share most runs. With the runs of each line in one fixed order (by hash), the
+first one that two similar lines share is among the first few of both. Only those
+are indexed, and every two lines that share one are compared:
+
+* first each with one line of its run, which joins most groups at little cost;
+* then all pairs that are still in different groups.
+
+Before whole lines are compared, their lengths and the parities of their words must
+allow so few edits. No step leaves out a pair of similar lines that are not yet
+connected.
 
 Lines under ``LEAST_WORDS`` words always stay. A NULL text stays NULL and an
 emptied text is an empty string. Rows that repeat both id and text keep the same
@@ -14,7 +24,9 @@ lines. A NULL ``doc_id`` comes first. Other columns are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesync.llm.components import connected_groups
@@ -22,9 +34,10 @@ from profilesync.llm.storage import stored
 
 LEAST_WORDS = 5
 SIMILAR = 0.85
-BLOCKS, BLOCK_BITS = 3, 21
-#: Lines whose SimHashes differ in more bits are not compared; unrelated ones differ in about 31.
-MOST_BITS = 16
+#: Words in a row that similar lines of ``LEAST_WORDS`` words or more always share, unless they are equal.
+RUN = 3
+#: Numbers of 64 bits that hold the parities of a line's words.
+PARITIES = 4
 
 
 def comparable_words(line: Column) -> Column:
@@ -41,45 +54,63 @@ def word_letters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
-def simhash_blocks(lines: DataFrame) -> DataFrame:
-    """The SimHash of each different ``line`` over its ``letters``, as an array ``blocks`` of ``BLOCKS`` numbers.
+def allowed_edits(words: Column) -> Column:
+    """How many words may differ between similar lines, the longer of which has ``words``."""
+    return F.floor(words * (1 - SIMILAR) + 1e-9).cast("int")
 
-    Every letter is a row that is summed at once, so that hot lines and long ones
-    need no more memory. A long number holds the counts of three hash bits side by
-    side, one per block of ``BLOCK_BITS`` bits.
+
+def indexed_runs(letters: Column) -> Column:
+    """Hashes of the first runs of a line, among them the first that it shares with any similar line.
+
+    A line ``more`` words longer may differ in ``allowed_edits`` of its length. Each
+    edit changes ``RUN`` runs at most, and one less where it adds a word.
     """
-    ones = sum(1 << (BLOCK_BITS * block) for block in range(BLOCKS))
-    letters = lines.select("line", "letters").distinct().select("line", F.explode(F.split("letters", "")).alias("letter"))
-    hashes = letters.where("letter != ''").select("line", F.xxhash64("letter").alias("h"))
-    counts = hashes.groupBy("line").agg(F.count("*").alias("size"), *[
-        F.sum(F.shiftrightunsigned("h", bit).bitwiseAND(F.lit(ones))).alias(f"bit{bit}") for bit in range(BLOCK_BITS)])
-
-    def block_value(block: int) -> Column:
-        count = lambda bit: F.shiftrightunsigned(f"bit{bit}", BLOCK_BITS * block).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-        return sum(((count(bit) * 2 > F.col("size")).cast("long") * (1 << bit) for bit in range(BLOCK_BITS)), F.lit(0))
-
-    return counts.select("line", F.array(*[block_value(block) for block in range(BLOCKS)]).alias("blocks"))
-
-
-def _similar_lines(lines: DataFrame) -> DataFrame:
-    """Links between different lines, given as ``line`` (an id) and ``letters``."""
-    hashed = simhash_blocks(lines).select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
-    near = Window.partitionBy("block", "value").orderBy("blocks", "line")
-    own = F.struct("line", "blocks")
-    pairs = hashed.select("line", "blocks", F.array(F.lag(own, 1).over(near), F.lag(own, 2).over(near)).alias("others"))
-    pairs = pairs.select("line", "blocks", F.explode("others").alias("other"))
-    distance = sum((F.bit_count(F.col("blocks")[b].bitwiseXOR(F.col("other.blocks")[b])) for b in range(BLOCKS)), F.lit(0))
-    pairs = stored(pairs.where(distance <= MOST_BITS).select(
-        F.col("line").alias("a"), F.col("other.line").alias("b")).distinct(), "dedup-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    letters = stored(lines.select("line", "letters").join(wanted, "line", "left_semi").distinct(), "dedup-letters")
+    each, size = F.split(letters, ""), F.length(letters)
+    rows = F.arrays_zip(*[F.slice(each, 1 + i, F.greatest(size - RUN + 1, F.lit(0))) for i in range(RUN)])
+    changed = F.greatest(*[RUN * allowed_edits(size + more) - more for more in range(math.ceil(1 / (1 - SIMILAR)))])
+    return F.slice(F.array_sort(F.array_distinct(F.transform(rows, lambda run: F.xxhash64(run)))), 1, changed + 1)
+
+
+def word_parities(letters: Column) -> Column:
+    """Bits that tell for each class of words whether the line has an odd number of them; an edit turns two at most."""
+    codes = F.transform(F.split(letters, ""), lambda letter: F.ascii(letter))
+
+    def parities(part: int) -> Column:
+        own = F.filter(codes, lambda code: F.floor(code / 64) % PARITIES == part)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), (code % 64).cast("int"))))
+
+    return F.array(*[parities(part) for part in range(PARITIES)])
+
+
+def _compared(runs: DataFrame, others: DataFrame, wanted: Column, letters: DataFrame) -> DataFrame:
+    """Links between lines of ``runs`` (``a``) and of ``others`` (``b``) that share a run, where ``wanted`` holds."""
+    allowed = allowed_edits(F.greatest("a.size", "b.size"))
+    turned = sum((F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(PARITIES)), F.lit(0))
+    pairs = runs.alias("a").join(others.alias("b"), "run").where(wanted).where(
+        (F.abs(F.col("a.size") - F.col("b.size")) <= allowed) & (turned <= 2 * allowed))
+    pairs = stored(pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "dedup-pairs")
     for side in ("a", "b"):
         pairs = pairs.join(letters.select(F.col("line").alias(side), F.col("letters").alias(f"{side}_letters")), side)
-    longer = F.greatest(F.length("a_letters"), F.length("b_letters"))
-    allowed = F.floor(longer * (1 - SIMILAR) + 1e-9).cast("int")
-    close = F.abs(F.length("a_letters") - F.length("b_letters")) <= allowed
+    allowed = allowed_edits(F.greatest(F.length("a_letters"), F.length("b_letters")))
     distance = F.call_function("levenshtein", F.col("a_letters"), F.col("b_letters"), allowed)  # -1 if above
-    return pairs.where(close).where(distance >= 0).select("a", "b")
+    return pairs.where(distance >= 0).select("a", "b")
+
+
+def _similar_groups(lines: DataFrame) -> DataFrame:
+    """``connected_groups`` of similar lines, given as ``line`` (an id) and ``letters``."""
+    different = stored(lines.select("line", "letters").distinct(), "dedup-letters")
+    runs = different.select("line", F.explode(indexed_runs(F.col("letters"))).alias("run"))
+    shared = runs.groupBy("run").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = stored(runs.join(shared, "run"), "dedup-shared")
+    about = different.join(shared.select("line").distinct(), "line", "left_semi").select(
+        "line", F.length("letters").alias("size"), word_parities(F.col("letters")).alias("parities"))
+    shared = stored(shared.join(about, "line"), "dedup-runs")
+    links = _compared(shared.where("line = first"), shared, F.col("a.line") != F.col("b.line"), different)
+    groups = connected_groups(links)
+    shared = shared.join(groups, F.col("line") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line"))
+    shared = stored(shared.select("run", "line", "size", "parities", "group"), "dedup-groups")
+    return connected_groups(groups.union(_compared(shared, shared, F.col("a.group") < F.col("b.group"), different)))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -90,8 +121,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = stored(words.select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"),
                                 word_letters(F.col("words")).alias("letters")),
                    "dedup-lines").where(F.length("letters") >= LEAST_WORDS)  # after storing, so that words are found once
-    links = stored(_similar_lines(lines), "dedup-links")
-    groups = connected_groups(links).withColumnRenamed("node", "line")
+    groups = _similar_groups(lines).withColumnRenamed("node", "line")
     places = lines.join(groups, "line", "left").select(
         F.coalesce("component", "line").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("place"))
     first = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -84,6 +84,20 @@ def test_repeated_lines_stay_once(spark):
     assert (got[4]["text"], got[5]["text"], got[None]["text"]) == (None, "", "no id\nshort")
 
 
+def test_lines_with_few_changed_words_are_found(spark):
+    """Long lines share a passage, so that its runs are crowded; each line has one copy at the limit of similarity."""
+    rng, rows = random.Random(6), []
+    for size in [6, 7, 10, 14, 20, 32, 60] * 30:
+        words = (["the", "same", "passage", "here"] if size > 20 else []) + sentence(rng, size).split(" ")
+        changed = list(words)
+        for at in rng.sample(range(len(words)), int(len(words) * 0.15 + 1e-9)):
+            changed[at] = f"changed{rng.randrange(10**6)}"
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(changed))]
+    rows += [(len(rows), "one two three four five six"), (len(rows) + 1, "one two three and four five six")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0")
+    assert sorted(r["doc_id"] for r in got.collect()) == list(range(1, len(rows), 2))
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((20, 32))
