@@ -10,16 +10,17 @@ the size band of the smaller set. Per band, the cheaper of two allocations is us
 
 * small sets: half as many segments as differences, matched when equal or when
   one holds one shingle more (each segment is also indexed with each of its
-  shingles left out). By the pigeonhole principle one segment must match;
+  shingles left out). By the pigeonhole principle one segment must match. It may
+  be empty, so sets with a segment of one shingle or none are also indexed with
+  their lowest shingles: linked sets share one of the lowest quarter of each;
 * large sets: only equal segments, one more than differences, or fewer where at
   least 25 segments are still expected to stay equal (a miss has odds below 1e-10).
 
-Documents with a common segment are candidates. Up to five are compared
-completely. Of more, all are compared with one document, which differs from
-segment to segment, so the work grows with their number and not with its square.
-Then those still in different groups are also compared with the one that has most
-segments in common with others, as it is nearest to the middle of its group. Every
-candidate link is verified on the whole texts.
+Documents with a common segment are candidates. First each is compared with one
+other document, the same for all in a segment, which joins most groups while the
+work grows with their number and not with its square. Then all candidates that are
+still in different groups are compared, unless the parities of their shingles show
+that they differ in too many. Every link is verified on the whole texts.
 
 Words are runs of characters other than space and \\t to \\r, with A-Z in lower
 case. NULL and empty texts have empty sets and are linked with nothing, as are
@@ -35,7 +36,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesync.llm.arrow import Batches, in_slices
@@ -45,8 +46,8 @@ from profilesync.llm.storage import stored
 SHINGLE_WORDS = 5
 SMALL_SET = 64
 EXPECTED_EQUAL = 25
-#: Documents of a segment after the first one that are all compared with each other.
-COMPARED = 4
+#: Numbers of 64 bits that hold the parities of a set's shingles.
+PARITIES = 8
 #: Documents compared with one other in a task; more are split over several.
 GROUP_MEMBERS = 500
 REMEMBERED_WORDS = 300_000
@@ -112,11 +113,20 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         found.append(_mix(_mix(sums) + salt)[held > 0] & ~np.uint64(1))
         if leave_out:
             found.append((_mix(_mix(sums[segment] - shingles) + salt[segment]))[held[segment] > 1] | np.uint64(1))
+            if held.min() <= 1:
+                lowest = np.sort(shingles)[:size // 4 + 1]
+                found.append(_mix(_mix(lowest) + np.uint64((of << 32) + count)) & ~np.uint64(1))
     return np.concatenate(found)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell for each class of shingles whether the set has an odd number; a differing shingle turns one."""
+    bits = np.bincount(((shingles >> np.uint64(8)) % np.uint64(64 * PARITIES)).astype(np.int64), minlength=64 * PARITIES)
+    return np.packbits((bits % 2).astype(bool)).view(np.int64)
+
+
 def _describe(batches: Batches) -> Batches:
-    """Size, key and segment codes of each document's set."""
+    """Size, key, parities and segment codes of each document's set."""
     shingle = Shingler()
     for batch in in_slices(batches, 500_000):
         sets = [shingle(text) for text in batch["text"].to_pylist()]
@@ -125,6 +135,7 @@ def _describe(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
             "set_key": pa.array([int(_mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
+            "parities": pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
             "codes": pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *codes])))})
 
 
@@ -145,22 +156,16 @@ def _shared(batches: Batches) -> Batches:
 
 
 def _pair_up(batches: Batches) -> Batches:
-    """Candidates of different groups among the rows of a partition, which holds all rows of its segments."""
-    docs, codes, sizes, groups, rank = _columns(batches, "doc_id", "code", "n_shingles", "group", "rank")
+    """Each document with one of its segment, in a partition that holds all rows of its segments."""
+    docs, codes, sizes, rank = _columns(batches, "doc_id", "code", "n_shingles", "rank")
     key, left_out = codes >> 1, codes & 1
     order = np.lexsort((docs, rank, left_out, key))
-    key, docs, left_out, sizes, groups = (x[order] for x in (key, docs, left_out, sizes, groups))
+    key, docs, left_out, sizes = (x[order] for x in (key, docs, left_out, sizes))
     start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
-    first = np.repeat(start, np.diff(np.append(start, len(key))))
-    at, pairs = np.arange(len(key)), []
-    for nth in range(COMPARED):
-        hub = first + nth
-        other = np.flatnonzero((at > hub) & ((nth == 0) | (at - first <= COMPARED)))
-        hub = hub[other]
-        alike = 3 * np.maximum(sizes[hub], sizes[other]) <= 4 * np.minimum(sizes[hub], sizes[other])
-        fits = (left_out[hub] == 0) & (groups[hub] != groups[other]) & alike
-        pairs.append(np.stack([np.minimum(docs[hub], docs[other])[fits], np.maximum(docs[hub], docs[other])[fits]]))
-    pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
+    hub = np.repeat(start, np.diff(np.append(start, len(key))))
+    alike = 3 * np.maximum(sizes[hub], sizes) <= 4 * np.minimum(sizes[hub], sizes)
+    fits = (left_out[hub] == 0) & (docs[hub] != docs) & alike
+    pairs = np.unique(np.stack([np.minimum(docs[hub], docs)[fits], np.maximum(docs[hub], docs)[fits]]), axis=1)
     yield pa.RecordBatch.from_pydict({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
 
 
@@ -186,15 +191,26 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "a", "part").applyInArrow(_verify, "a long, b long")
 
 
-def _candidates(members: DataFrame, rank: Column) -> DataFrame:
-    """Candidates in the segments of ``members``; those lowest in ``rank`` are compared with the others."""
-    return members.withColumn("rank", rank).repartition(F.shiftright("code", 1)).mapInArrow(_pair_up, "a long, b long").distinct()
+def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """All candidates in the segments of ``members`` that are in different ``groups`` and may be linked."""
+    members = stored(members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        F.shiftright("code", 1).alias("segment"), F.col("code").bitwiseAND(F.lit(1)).alias("left_out"),
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "shingle-members")
+    mixed = members.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    about = sets.select("doc_id", "n_shingles", "parities").distinct()
+    rows = stored(members.join(mixed, "segment", "left_semi").join(about, ["doc_id", "n_shingles"]), "shingle-mixed")
+    turned = sum((F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITIES)), F.lit(0))
+    sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
+    return rows.alias("x").join(rows.alias("y"), "segment").where(
+        (F.col("x.group") < F.col("y.group")) & (F.col("x.left_out") + F.col("y.left_out") < 2)
+        & (3 * F.greatest(*sizes) <= 4 * F.least(*sizes)) & (7 * turned <= sizes[0] + sizes[1])
+    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the smallest linked ``doc_id``."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(documents.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long, codes array<long>"), "shingle-sets")
+    sets = stored(documents.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long, parities array<long>, codes array<long>"), "shingle-sets")
     known = sets.where("doc_id is not null and n_shingles > 0")
     copies = known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first"))
     copies = stored(known.join(copies, ["set_key", "n_shingles"]).select("doc_id", "first", "n_shingles").distinct(), "shingle-copies")
@@ -202,19 +218,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     codes = known.select("doc_id", F.explode("codes").alias("code")).repartition(F.shiftright("code", 1))
     members = stored(codes.mapInArrow(_shared, "doc_id long, code long").join(copies, "doc_id").select(
         F.col("first").alias("doc_id"), "code", "n_shingles").distinct(), "shingle-segments")
-    by_chance = F.xxhash64("doc_id", F.shiftright("code", 1))
-    candidates = stored(_candidates(members.withColumn("group", F.col("doc_id")), by_chance), "shingle-candidates")
+    by_chance = members.withColumn("rank", F.xxhash64("doc_id", F.shiftright("code", 1)))
+    candidates = by_chance.repartition(F.shiftright("code", 1)).mapInArrow(_pair_up, "a long, b long")
     texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingle-texts")
 
     # One link for each document usually joins its group; the others are needed only between groups.
-    tried = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(copies.select("first", "doc_id").union(_verified(tried, texts)), "shingle-links")
-    groups = connected_groups(links)
-    common = members.groupBy("doc_id").agg(F.count("*").alias("common")).join(groups, F.col("doc_id") == F.col("node"), "left")
-    members = members.join(common, "doc_id").select(
-        "doc_id", "code", "n_shingles", "common", F.coalesce("component", "doc_id").alias("group"))
-    rest = _candidates(members, by_chance).union(_candidates(members, -F.col("common"))).distinct()
-    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "shingle-rest")
+    tried = stored(candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "shingle-tried")
+    groups = connected_groups(stored(copies.select("first", "doc_id").union(_verified(tried, texts)), "shingle-links"))
+    rest = stored(_between_groups(members, groups, known), "shingle-rest")
     groups = connected_groups(groups.union(_verified(rest, texts).select("b", "a")))
     return sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -74,6 +74,33 @@ def test_shingle_groups_equal_brute_force(documents):
     assert shingle_join.near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_no_shingle_link_is_lost(spark):
+    """Crowded groups whose members drift apart, and short texts whose shingles may all fall into one segment."""
+    rng, texts = random.Random(9), []
+    for _ in range(12):
+        family = [sentence(rng, 60).split(" ")]
+        for _ in range(40):
+            changed = list(rng.choice(family))
+            changed[rng.randrange(60)] = sentence(rng, 1)
+            family.append(changed)
+        texts += [" ".join(words) for words in family]
+    for _ in range(700):
+        text = sentence(rng, 10)
+        texts += [text, f"{text} {sentence(rng, 2)}"]
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    holders, group = {}, list(range(len(texts)))
+    for i, own in enumerate(sets):
+        for j in set().union(*(holders.get(s, ()) for s in own)):
+            if 4 * len(own & sets[j]) >= 3 * len(own | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+        for s in own:
+            holders.setdefault(s, []).append(i)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicate_groups(table).collect()}
+    assert [got[i] for i in range(len(texts))] == group
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(5)
     line, other = sentence(rng, 120), sentence(rng, 120)
