@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from profilesync.llm.bpe import default_tokenizer, encode_texts
 from profilesync.llm.language import UNKNOWN, learn_languages, predict_languages
 from profilesync.llm.line_dedup import drop_repeated_lines
-from profilesync.llm.mixing import mix_sources
+from profilesync.llm.mixing import with_copies
 from profilesync.llm.shingle_join import near_duplicate_groups
 from profilesync.llm.storage import stored
 
@@ -44,9 +44,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    taken = with_copies(docs.select("doc_id", "source", "text", F.struct("*").alias("row"))).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,9 +89,14 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Dat
     Returns ``doc_id``, ``size`` (its words), ``source_size`` and ``target`` (of
     its source, in words), ``copies`` (0 to 3) and ``taken`` (``size * copies``).
     """
+    return with_copies(documents, weights).select("doc_id", "size", "source_size", "target", "copies", "taken")
+
+
+def with_copies(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """Every row of ``documents`` with the columns of ``mix_sources``, which replace its own of the same name."""
     rank = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 64 - RANK_BITS)
-    sizes = stored(documents.select("doc_id", "source", count_words(F.col("text")).alias("size"), rank.alias("rank")),
-                   "mix-sizes")
+    size = count_words(F.col("text")).alias("size")
+    sizes = stored(documents.select("source", size, rank.alias("rank")), "mix-sizes")
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     sources = source_targets(sizes, weights).withColumn("whole", whole)
     cut = F.struct(F.col("below").alias("below"), F.col("most").alias("most"))
@@ -106,8 +111,11 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Dat
             width = bucket_bits
         sources = sources.withColumn("cuts", F.concat("cuts", F.array(cut)))
     copies = (F.col("whole") + _taken_again(F.col("rank"), F.col("size")).cast("long")).alias("copies")
-    chosen = _of_source(sizes, sources).select("doc_id", "size", "source_size", "target", copies)
-    return chosen.withColumn("taken", F.col("size") * F.col("copies"))
+    rows = documents.select(F.struct("*").alias("row"), "source", size, rank.alias("rank"))
+    chosen = _of_source(rows, sources).select("row", "size", "source_size", "target", copies)
+    added = ("size", "source_size", "target", "copies", "taken")
+    return chosen.withColumn("taken", F.col("size") * F.col("copies")).select(
+        *[F.col("row")[c].alias(c) for c in documents.columns if c not in added], *added)
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

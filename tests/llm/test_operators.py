@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from profilesync.llm import bpe, chat, embedding_dedup, language, language_model, line_dedup, mixing, quality, shingle_join, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, ids string"
@@ -147,6 +148,12 @@ def test_mix_comes_near_its_targets(spark):
         assert abs(row["taken"] - row["target"]) <= 0.02 * row["target"] and row["over"] <= 0
 
 
+def test_mixed_corpus_keeps_rows_with_missing_and_repeated_ids(spark):
+    rows = [(None, "no id", "a"), (None, "none here either", "a"), (7, "first text", "a"), (7, "second text", "a"), (7, "second text", "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("own"))
+    assert sorted(map(str, corpus_pipeline.mix_by_source(spark, table, "").collect())) == sorted(map(str, table.collect()))
+
+
 def test_repeated_words_and_binomial_bound(spark):
     texts = ["a b c a b c", "a b c d", "", None, "x x x x x", "p q r s p q r t q r s"]
     counts = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
