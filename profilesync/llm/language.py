@@ -1,7 +1,9 @@
 """Language identification: known words first, then ever shorter letter n-grams.
 
 Learning counts the words of all texts with a known language. A word among the
-most frequent ones scores each language by its log frequency there. An unseen
+most frequent ones of any language scores each language by its log frequency there,
+and languages without it by one common floor, so that a language with few texts gains
+nothing from the words it lacks. An unseen
 word is looked at through its letter n-grams: the longest length of which at
 least one n-gram is known decides, by the mean log frequency of those known.
 A text's language has the greatest sum over its words.
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +30,10 @@ from profilesync.llm.arrow import Batches, in_slices, schema_with, with_column
 from profilesync.llm.storage import stored
 
 UNKNOWN = "und"
-#: Most frequent rows of (language, word) and (language, n-gram) that a model holds.
-MODEL_WORDS = 100_000
-MODEL_NGRAMS = 100_000
+#: Most frequent words, and n-grams, that a model takes from each language.
+LANGUAGE_ENTRIES = 25_000
+#: Added to the number of words (or n-grams) of each language, so that few texts give no high frequencies.
+SMOOTHING = 1000
 LONGEST_NGRAM = 5
 #: Entries counted or remembered in a task before they are passed on or forgotten.
 TASK_ENTRIES = 200_000
@@ -92,27 +95,30 @@ class LanguageModel:
         return np.zeros(len(self.languages), np.float32)
 
 
-def _log_frequencies(counts: DataFrame, key: str, rows: int, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
-    """The ``rows`` greatest counts as log shares of their language; what is missing counts as one half."""
-    top = counts.orderBy(F.desc("n"), "lang", key).limit(rows).toArrow()
-    totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    index = {k: i for i, k in enumerate(dict.fromkeys(top[key].to_pylist()))}
-    found = np.full((len(index), len(languages)), 0.5)
+def _log_frequencies(counts: DataFrame, key: str, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
+    """Log shares in every language of the words (or n-grams) that are among the most frequent of one."""
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), key)
+    top = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= LANGUAGE_ENTRIES).select(key).distinct()
+    rows = counts.join(top, key, "left_semi").toArrow()
+    sums = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    totals = np.array([sums.get(lang, 0) for lang in languages], np.float64) + SMOOTHING
+    index = {k: i for i, k in enumerate(sorted(set(rows[key].to_pylist())))}
+    shares = np.full((len(index), len(languages)), 0.5 / totals.max(initial=SMOOTHING))
     at = {lang: i for i, lang in enumerate(languages)}
-    found[[index[k] for k in top[key].to_pylist()], [at[x] for x in top["lang"].to_pylist()]] = top["n"].to_numpy()
-    return index, np.log(found / np.array([totals.get(x, 1) for x in languages])).astype(np.float32)
+    own = np.array([at[lang] for lang in rows["lang"].to_pylist()], np.int64)
+    shares[[index[k] for k in rows[key].to_pylist()], own] = rows["n"].to_numpy() / totals[own]
+    return index, np.log(shares).astype(np.float32)
 
 
 def learn_languages(documents: DataFrame) -> LanguageModel:
-    """Count the words of all texts whose ``lang`` is known; the model itself has a fixed size."""
+    """Count the words of all texts whose ``lang`` is known; the model itself grows with the number of languages only."""
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     words = known.mapInArrow(_count_words, "lang string, word string, n long")
     words = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     grams = words.mapInArrow(_count_ngrams, "lang string, ngram string, n long")
     grams = stored(grams.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "language-ngrams")
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
-    return LanguageModel(languages, *_log_frequencies(words, "word", MODEL_WORDS, languages),
-                         *_log_frequencies(grams, "ngram", MODEL_NGRAMS, languages))
+    return LanguageModel(languages, *_log_frequencies(words, "word", languages), *_log_frequencies(grams, "ngram", languages))
 
 
 def _predict(model: LanguageModel, batches: Batches) -> Batches:

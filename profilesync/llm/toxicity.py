@@ -8,7 +8,7 @@ isotonic regression on labelled texts that the trees have not seen turns their
 output into a probability. Each of the three steps has labelled texts of its own.
 
 Labels, language, source and id are never features. At most ``TRAINING_ROWS``
-labelled texts are used, chosen by hash. NULL texts count as empty and get a score
+labelled texts are used, chosen by hash; a text labelled both ways is toxic. NULL texts count as empty and get a score
 too. With labels of one kind only, every score is their mean (0.5 without any).
 """
 
@@ -97,9 +97,10 @@ def _described(lexicon: dict[str, float], batches: Batches) -> Batches:
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` of each row of ``documents``, learned from ``labels`` (``doc_id``, ``toxic``)."""
-    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
+    labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(8)).alias("part")
     labels = stored(labels.select("*", part).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS), "toxicity-labels")
+    labels = F.broadcast(labels)  # TRAINING_ROWS rows at most
     lexicon = learn_lexicon(documents.select("doc_id", "text").join(
         labels.where(F.col("part") < LEXICON_PART), "doc_id").select("text", "toxic"))
     described = stored(documents.select("doc_id", "text").mapInArrow(

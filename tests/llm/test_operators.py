@@ -170,6 +170,18 @@ def test_language_of_seen_and_unseen_words(spark):
     assert [r["lang_pred"] for r in language.predict_languages(asked, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und"]
 
 
+def test_a_rare_language_takes_no_texts_from_others(spark):
+    """Words are made up; each language has its own, and some are shared."""
+    rng = random.Random(12)
+    text = lambda lang: " ".join(rng.choice([f"{lang}{'abcdefghij'[rng.randrange(10)]}{'klmnopqrst'[rng.randrange(10)]}", "menu", "taxi"]) for _ in range(40))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["en", "de", "fr"] * 60)]
+    asked = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rare = spark.createDataFrame([(900, "saluton mondo", "eo")], asked.schema)
+    model = language.learn_languages(asked.union(rare))
+    assert all(r["lang_pred"] == r["lang"] for r in language.predict_languages(asked.union(rare), model).collect())
+    assert language.predict_languages(asked, language.learn_languages(asked.limit(0))).where("lang_pred != 'und'").count() == 0
+
+
 def test_model_beats_counts_on_repetitive_texts(spark):
     rows = [(i, "one two three four " * 30) for i in range(40)] + [(99, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
