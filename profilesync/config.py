@@ -126,16 +126,22 @@ class DeliveryConfig:
     """Parameters of batch delivery.
 
     ``max_rate`` is the destination's request budget per second across all
-    senders; each of the ``senders`` parallel tasks pauses
-    ``senders / max_rate`` seconds after each response (0.5 s for the
-    defaults). ``max_rate=None`` turns pacing off. The ledger is committed
-    after every ``batches_per_commit`` batches.
+    senders; each of the ``senders`` threads has a turn every
+    ``senders / max_rate`` seconds (0.5 s for the defaults). ``max_rate=None``
+    turns pacing off. With ``resend_limited``, a batch refused because too many
+    requests came (429) is sent again until it is taken, which is no attempt;
+    all senders wait as long as the destination asks. ``tasks`` spreads the
+    senders over tasks that each keep a pace of their own, for destinations
+    without a common limit. Payloads are stored, and the ledger is committed, by
+    slices of ``batches_per_commit`` batches.
     """
 
     batch_size: int = 50
     max_rate: float | None = 2.0
     senders: int = 1
     batches_per_commit: int = 2_000
+    resend_limited: bool = False
+    tasks: int = 1
 
     def pause_seconds(self) -> float:
         if self.max_rate is None:

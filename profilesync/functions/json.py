@@ -4,16 +4,23 @@
 follows it, so ``{"a":1} junk`` would parse. A text is one valid JSON document
 exactly when it parses both as the only element of a list and as the value of
 an object: a bracket or comma too many fits one of the two at most.
+
+In an object that repeats a key, the last value counts. Spark reads such objects
+only with ``REPEATED_KEYS`` on, which is set for the session that parses.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def parse_json_strict(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON document, else NULL."""
+    SparkSession.active().conf.set(REPEATED_KEYS, "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     as_value = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))

@@ -18,11 +18,13 @@ order without a single-partition sort:
 A record of multiplicity ``m`` starting at position ``s`` covers positions
 ``s .. s+m-1``; it contributes to every batch that range overlaps, so a batch
 never holds more than ``size`` records and never gathers an unbounded group.
+
+With ``keys``, records of many runs are cut at once, each run as if it were alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_DIGITS = 4
@@ -34,44 +36,43 @@ def check_batch_size(size: int) -> int:
     return size
 
 
-def record_positions(records: DataFrame, digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
+def record_positions(records: DataFrame, digits: int = DEFAULT_BUCKET_DIGITS, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct records with multiplicity ``m`` and first position ``start``.
 
     ``records`` needs a ``record`` text column; every row is one record.
     """
-    distinct = records.groupBy("record").agg(F.count(F.lit(1)).alias("m"))
+    distinct = records.groupBy(*keys, "record").agg(F.count(F.lit(1)).alias("m"))
     keyed = distinct.select(
-        "record", "m",
+        *keys, "record", "m",
         F.md5(F.col("record")).alias("digest"),
     ).withColumn("bucket", F.coalesce(F.substring("digest", 1, digits), F.lit("")))
-    totals = keyed.groupBy("bucket").agg(F.sum("m").alias("bucket_total"))
+    totals = keyed.groupBy(*keys, "bucket").agg(F.sum("m").alias("bucket_total"))
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "bucket",
-        (F.sum("bucket_total").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("offset"),
-    ).select("bucket", F.coalesce("offset", F.lit(0)).alias("offset"))
-    within = Window.partitionBy("bucket").orderBy("digest", "record") \
+        *keys, "bucket", F.sum("bucket_total").over(before).alias("offset"),
+    ).select(*keys, "bucket", F.coalesce("offset", F.lit(0)).alias("offset"))
+    within = Window.partitionBy(*keys, "bucket").orderBy("digest", "record") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = keyed.withColumn("running", F.sum("m").over(within))
-    placed = running.join(F.broadcast(offsets), "bucket")
+    placed = running.join(offsets if keys else F.broadcast(offsets), [*keys, "bucket"])
     return placed.select(
-        "record", "m",
+        *keys, "record", "m",
         (F.col("offset") + F.col("running") - F.col("m") + F.lit(1)).alias("start"),
     )
 
 
-def batch_slices(positions: DataFrame, size: int) -> DataFrame:
+def batch_slices(positions: DataFrame, size: int, keys: tuple[str, ...] = ()) -> DataFrame:
     """``(batch_no, pos, cnt, record)``: the part of each record range inside each batch."""
     size = check_batch_size(size)
     first = F.floor((F.col("start") - 1) / size) + 1
     last = F.floor((F.col("start") + F.col("m") - 2) / size) + 1
     exploded = positions.select(
-        "record", "m", "start",
+        *keys, "record", "m", "start",
         F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("batch_no"),
     )
     lo = F.greatest(F.col("start"), (F.col("batch_no") - 1) * size + 1)
     hi = F.least(F.col("start") + F.col("m") - 1, F.col("batch_no") * size)
-    return exploded.select("batch_no", lo.alias("pos"), (hi - lo + 1).alias("cnt"), "record")
+    return exploded.select(*keys, "batch_no", lo.alias("pos"), (hi - lo + 1).alias("cnt"), "record")
 
 
 def assign_batches(records: DataFrame, size: int = 50) -> DataFrame:
@@ -80,19 +81,26 @@ def assign_batches(records: DataFrame, size: int = 50) -> DataFrame:
     return slices.groupBy("batch_no").agg(F.sum("cnt").cast("long").alias("n_records"))
 
 
-def build_payloads(records: DataFrame, size: int = 50) -> DataFrame:
+def batch_records(records: DataFrame, size: int = 50, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``(batch_no, n_records, records)``: the records of each batch as an array, in batch order."""
+    slices = batch_slices(record_positions(records, keys=keys), size, keys)
+    grouped = slices.groupBy(*keys, "batch_no").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "cnt", "record"))).alias("items"),
+        F.sum("cnt").cast("long").alias("n_records"),
+    )
+    texts = F.flatten(F.transform("items", lambda x: F.array_repeat(x["record"], x["cnt"].cast("int"))))
+    return grouped.select(*keys, "batch_no", "n_records", texts.alias("records"))
+
+
+def request_body(records: Column) -> Column:
+    """The request that sends an array of records."""
+    return F.concat(F.lit('{"attributes":['), F.array_join(records, ","), F.lit("]}"))
+
+
+def build_payloads(records: DataFrame, size: int = 50, keys: tuple[str, ...] = ()) -> DataFrame:
     """``(batch_no, n_records, payload)``: one ``{"attributes":[...]}`` body per batch.
 
     The body lists the batch's records in batch order; each batch gathers at
     most ``size`` records.
     """
-    slices = batch_slices(record_positions(records), size)
-    grouped = slices.groupBy("batch_no").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "cnt", "record"))).alias("items"),
-        F.sum("cnt").cast("long").alias("n_records"),
-    )
-    texts = F.flatten(F.transform("items", lambda x: F.array_repeat(x["record"], x["cnt"].cast("int"))))
-    return grouped.select(
-        "batch_no", "n_records",
-        F.concat(F.lit('{"attributes":['), F.array_join(texts, ","), F.lit("]}")).alias("payload"),
-    )
+    return batch_records(records, size, keys).select(*keys, "batch_no", "n_records", request_body(F.col("records")).alias("payload"))

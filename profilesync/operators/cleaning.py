@@ -29,12 +29,12 @@ PASS_THROUGH = ("first_name", "user_type", "signup_date", "business", "kdt_funne
 
 
 def bind_extract_columns(df: DataFrame, na_tokens: Iterable[str] = DEFAULT_NA_TOKENS,
-                         columns: Iterable[str] = EXTRACT_COLUMNS) -> DataFrame:
+                         columns: Iterable[str] = EXTRACT_COLUMNS, keys: Iterable[str] = ()) -> DataFrame:
     """The extract's columns bound by exact name, tokens turned into NULL.
 
     Position does not matter, an absent column is all NULL and other columns
     are dropped. A cell equal to a token (exactly: case and spaces matter)
-    becomes NULL; everything else is kept as text.
+    becomes NULL; everything else is kept as text. ``keys`` are further columns, kept as they are.
     """
     tokens = list(na_tokens)
     present = set(df.columns)
@@ -44,7 +44,7 @@ def bind_extract_columns(df: DataFrame, na_tokens: Iterable[str] = DEFAULT_NA_TO
             out.append(null_if_token(df[c].cast("string"), tokens).alias(c))
         else:
             out.append(F.lit(None).cast("string").alias(c))
-    return df.select(*out)
+    return df.select(*out, *keys)
 
 
 def clean_extract(bound: DataFrame) -> DataFrame:
@@ -124,17 +124,17 @@ def to_attributes(bound: DataFrame) -> DataFrame:
     return attribute_rows(bound).select("external_id", "email", "record")
 
 
-def checked_rows(bound: DataFrame) -> DataFrame:
+def checked_rows(bound: DataFrame, *keys: str) -> DataFrame:
     """Every row cleaned once: kept ones as a record, others as bound.
 
-    Columns: ``kept``, ``external_id``, ``email``, ``attrs`` (only ``phone``),
+    Columns: ``keys``, ``kept``, ``external_id``, ``email``, ``attrs`` (only ``phone``),
     ``record`` and ``rejected``, a struct of the bound columns.
     """
     kept = F.col("_kept")
     cleaned = clean_extract(bound)
     attrs = attribute_struct(cleaned)
     return cleaned.select(
-        kept.alias("kept"),
+        *keys, kept.alias("kept"),
         F.col("_external_id").alias("external_id"),
         F.col("_email").alias("email"),
         F.struct(F.when(kept, normalize_phone(F.col("phone"))).alias("phone")).alias("attrs"),
@@ -166,14 +166,14 @@ def select_attributes(bound: DataFrame) -> DataFrame:
     return bound.select("external_id", "email", *PASS_THROUGH)
 
 
-def audit_phones(records: DataFrame) -> DataFrame:
+def audit_phones(records: DataFrame, *keys: str) -> DataFrame:
     """Records whose (normalised) phone is present but not in international form.
 
     Nothing is dropped from the records; this is a report beside them.
     """
     phone = F.col("attrs.phone")
     return records.where(phone.isNotNull() & ~is_international_phone(phone)).select(
-        F.coalesce(F.col("email"), F.col("external_id")).alias("identifier"),
+        *keys, F.coalesce(F.col("email"), F.col("external_id")).alias("identifier"),
         phone.alias("phone"),
     )
 

@@ -5,6 +5,10 @@ arrive out of time order. Every report first reduces the log to one row per
 ``(run_id, batch_no)`` with aggregates that ignore repeated lines (distinct
 attempt counts, maxima, ``bool_or``), so no separate de-duplication pass or
 ordering is needed and each aggregate combines map-side.
+
+``fold`` keeps that state in a table with one row per run and batch. States merge in any
+order and a repeated portion changes nothing, so the log can be folded in as it grows.
+All reports also read the folded table in place of the log.
 """
 
 from __future__ import annotations
@@ -17,8 +21,42 @@ from pyspark.sql import functions as F
 PLAN_CHUNK = 10_000
 
 
+STATE_COLUMNS = ("run_id", "batch_no", "n_batches", "n_records", "attempt_nos", "delivered", "first_ok",
+                 "final_status", "final_detail", "first_sent_at", "last_sent_at")
+
+
+def batch_states(log: DataFrame) -> DataFrame:
+    """The state of each batch from its log lines."""
+    return _merged(log.select(
+        "run_id", "batch_no", "n_batches", "n_records", F.array("attempt").alias("attempt_nos"), F.col("ok").alias("delivered"),
+        F.when(F.col("attempt") == 1, F.col("ok")).alias("first_ok"), F.col("status").alias("final_status"),
+        F.col("detail").alias("final_detail"), F.col("sent_at").alias("first_sent_at"), F.col("sent_at").alias("last_sent_at")))
+
+
+def _merged(states: DataFrame) -> DataFrame:
+    """One state per batch from any number of partial ones."""
+    last = F.max(F.struct(F.array_max("attempt_nos").alias("attempt"), F.col("final_status").alias("status"), F.col("final_detail").alias("detail")))
+    return states.groupBy("run_id", "batch_no").agg(
+        F.max("n_batches").alias("n_batches"), F.max("n_records").alias("n_records"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("attempt_nos")))).alias("attempt_nos"),
+        F.bool_or("delivered").alias("delivered"), F.bool_or("first_ok").alias("first_ok"), last.alias("last"),
+        F.min("first_sent_at").alias("first_sent_at"), F.max("last_sent_at").alias("last_sent_at"),
+    ).withColumns({"final_status": F.col("last.status"), "final_detail": F.col("last.detail")}).select(*STATE_COLUMNS)
+
+
+def fold(table: DataFrame | None, log: DataFrame) -> DataFrame:
+    """``table`` with the lines of ``log`` folded in; the lines that it already holds need not be read again."""
+    states = batch_states(log)
+    return states if table is None else _merged(table.select(*STATE_COLUMNS).unionByName(states))
+
+
 def per_batch(log: DataFrame) -> DataFrame:
-    """One row per logged ``(run_id, batch_no)`` with its attempt history."""
+    """One row per logged ``(run_id, batch_no)`` with its attempt history, from the log or its folded table."""
+    if "attempt_nos" in log.columns:
+        return log.select(
+            "run_id", "batch_no", F.size("attempt_nos").alias("attempts"), "delivered", F.coalesce("first_ok", F.lit(False)).alias("ok_first"),
+            F.array_max("attempt_nos").alias("final_attempt"), F.struct(F.col("final_status").alias("status"), F.col("final_detail").alias("detail")).alias("final"),
+            "n_records", "n_batches", "first_sent_at", "last_sent_at")
     return log.groupBy("run_id", "batch_no").agg(
         F.count_distinct("attempt").cast("int").alias("attempts"),
         F.bool_or("ok").alias("delivered"),

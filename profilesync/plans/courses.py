@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilesync.config import ProfileConfig
+from profilesync.config import DEFAULT_AS_OF, ProfileConfig
 from profilesync.operators import enrolment as ops
-from profilesync.plans.common import sources
+from profilesync.operators.history import course_intervals, list_history
+from profilesync.plans.common import sources, warehouse_or_new
+from profilesync.sources.sinks import replace_table
 from profilesync.sources.tables import SourceTables
 
 
@@ -79,3 +83,15 @@ def course_headcount(spark: SparkSession, root: str, config: ProfileConfig = Pro
         .groupBy("program", "state", "course_name")
         .agg(F.countDistinct("external_id").alias("n_users"))
     )
+
+
+def course_list_history(spark: SparkSession, root: str, warehouse: str | None = None, first_day: _dt.date = _dt.date(2023, 1, 1),
+                        last_day: _dt.date = DEFAULT_AS_OF, config: ProfileConfig = ProfileConfig()) -> DataFrame:
+    """Both course lists of each user for every past day, with a row for each day on which one changes.
+
+    The lists of a day are those that a build with that reference date gives, by the
+    statuses and titles of now. Writes ``<warehouse>/course_list_history``.
+    """
+    src = sources(spark, root)
+    history = list_history(course_intervals(src.applications_a, src.enrolments_a, src.enrolments_b, config), first_day, last_day)
+    return replace_table(history, f"{warehouse_or_new(spark, warehouse, 'course-history')}/course_list_history")

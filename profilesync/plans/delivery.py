@@ -47,10 +47,18 @@ def build_payloads(spark: SparkSession, root: str, size: int = 50) -> DataFrame:
     return batching.build_payloads(_records(spark, root), batching.check_batch_size(size))
 
 
-def write_payloads(records: DataFrame, path: str, size: int) -> DataFrame:
-    """Store the payloads of ``records`` before any request is made."""
+def write_payloads(records: DataFrame, path: str, size: int,
+                   batches_per_commit: int = DeliveryConfig.batches_per_commit) -> DataFrame:
+    """Store the payloads of ``records`` before any request is made, with files of its own for each slice of batches."""
     payloads = batching.build_payloads(records, batching.check_batch_size(size))
-    return replace_table(payloads.withColumn("batch_size", F.lit(size)), path)
+    return store_payloads(payloads.withColumn("batch_size", F.lit(size)), path, batches_per_commit)
+
+
+def store_payloads(payloads: DataFrame, path: str, batches_per_commit: int) -> DataFrame:
+    number = F.floor((F.col("batch_no") - 1) / batches_per_commit).cast("int")
+    payloads.withColumn("slice", number).repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(path)
+    schema = T.StructType(payloads.schema.fields + [T.StructField("slice", T.IntegerType())])
+    return payloads.sparkSession.read.schema(schema).parquet(path)
 
 
 def send_batches(spark: SparkSession, payloads_path: str, ledger_path: str, transport,
@@ -66,9 +74,8 @@ def retry_failed(spark: SparkSession, payloads_path: str, ledger_path: str, tran
                  config: DeliveryConfig = DeliveryConfig()) -> DataFrame:
     """Resend each batch whose first attempt failed, once; return the full ledger."""
     transport.check()
-    payloads = spark.read.parquet(payloads_path)
-    retry = delivery.pending_retries(payloads, delivery.read_ledger(spark, ledger_path))
-    delivery.send_pass(retry, transport, 2, config, ledger_path)
+    due = delivery.settled(delivery.pending_retries(delivery.read_ledger(spark, ledger_path)))
+    delivery.send_pass(spark.read.parquet(payloads_path), transport, 2, config, ledger_path, due)
     return delivery.read_ledger(spark, ledger_path).select(*delivery.LEDGER_COLUMNS)
 
 
@@ -79,7 +86,7 @@ def write_dead_letters(spark: SparkSession, payloads_path: str, ledger_path: str
 
 
 def summarize_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return delivery.delivery_summary(delivery.read_ledger(spark, ledger_path))
+    return delivery.delivery_summary(delivery.read_ledger(spark, ledger_path)).drop("attempts")
 
 
 def new_run_id() -> str:
@@ -104,7 +111,7 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
     transport.check()
     run_id = new_run_id()
     payloads_path, ledger_path = (_run_path(warehouse, table, run_id) for table in ("payloads", "ledger"))
-    payloads = write_payloads(records, payloads_path, config.batch_size)
+    payloads = write_payloads(records, payloads_path, config.batch_size, config.batches_per_commit)
     stored = payloads.agg(F.count(F.lit(1)).alias("batches"),
                           F.coalesce(F.sum("n_records"), F.lit(0)).alias("kept")).first()
     counts = dict(counts)
@@ -120,7 +127,7 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
     row = dict(
         counts,
         batches=stored["batches"],
-        attempts=ledger.count(),
+        attempts=totals["attempts"],
         records_delivered=totals["records_delivered"],
         records_recovered=totals["records_recovered"],
         records_failed=totals["records_failed"],
@@ -170,7 +177,7 @@ def run_log(spark: SparkSession, warehouse: str) -> DataFrame:
     wh = warehouse.rstrip("/")
     plans = spark.read.parquet(f"{wh}/payloads").groupBy("run_id").agg(
         F.count("*").alias("n_batches"), F.max("batch_size").alias("batch_size"))
-    return spark.read.parquet(f"{wh}/ledger").join(plans, "run_id")
+    return spark.read.parquet(f"{wh}/ledger").where("attempt > 0").join(plans, "run_id")
 
 
 def profile_sync_direct(spark: SparkSession, root: str, transport, warehouse: str | None = None,
@@ -197,4 +204,4 @@ def resume_upload_run(spark: SparkSession, warehouse: str, transport,
     payloads_path, ledger_path = (_run_path(warehouse, table, run_id) for table in ("payloads", "ledger"))
     ledger = delivery.resume_delivery(spark, payloads_path, ledger_path, transport, config)
     replace_table(delivery.dead_letters(spark.read.parquet(payloads_path), ledger), _run_path(warehouse, "dead_letters", run_id))
-    return delivery.delivery_summary(ledger)
+    return delivery.delivery_summary(ledger).drop("attempts")

@@ -33,3 +33,30 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table. Only for folders that the caller made itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def latest_snapshot(spark: SparkSession, table: str) -> int:
+    """Number of the last complete snapshot ``v=<n>`` below ``table``; 0 without one.
+
+    Spark marks a complete write with a ``_SUCCESS`` file, so one that stopped part way does not count.
+    """
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/v=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(f.getPath().getParent().getName()[2:]) for f in found), default=0)
+
+
+def write_snapshot(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as the next snapshot below ``table``, which becomes the current one when complete."""
+    return replace_table(df, f"{table}/v={latest_snapshot(df.sparkSession, table) + 1}")
+
+
+def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current snapshot below ``table``, if there is one."""
+    number = latest_snapshot(spark, table)
+    return spark.read.parquet(f"{table}/v={number}") if number else None

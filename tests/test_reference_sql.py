@@ -17,7 +17,7 @@ from tests.conftest import assert_same_rows, data_dir, duck_for, rows_of_duck, r
 
 MODULES = [
     importlib.import_module(f"profilesync.plans.{m}")
-    for m in ("attribution", "courses", "profiles", "extract", "handoff", "delivery", "sendlog", "quality")
+    for m in ("attribution", "courses", "profiles", "extract", "handoff", "delivery", "people", "sendlog", "quality")
     if importlib.util.find_spec(f"profilesync.plans.{m}") is not None
 ]
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilesync.config import DeliveryConfig
-from profilesync.functions.json import parse_json_strict
+from profilesync.functions.json import json_object_field, parse_json_strict
+from profilesync.functions.lists import decode_list
 from profilesync.functions.stages import utc_iso_seconds
 from profilesync.operators import sendlog
 from profilesync.plans import delivery as jobs
@@ -58,6 +59,12 @@ def test_only_one_whole_json_document_is_parsed(spark, text, valid):
     assert row["ok"] is valid
 
 
+def test_the_last_of_repeated_json_keys_counts(spark):
+    rows = spark.createDataFrame([('{"brand":"a","brand":"b"}', '[{"a":1,"a":2}]')], "t string, cell string")
+    row = rows.select(json_object_field(F.col("t"), "brand").alias("brand"), F.to_json(decode_list(F.col("cell"))).alias("cell")).first()
+    assert tuple(row) == ("b", '[{"a":2}]')
+
+
 def test_utc_text_ignores_the_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
