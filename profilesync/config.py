@@ -96,6 +96,9 @@ ATTRIBUTE_KEYS: tuple[str, ...] = (
     "kdt_funnel_stage", "hh_funnel_stage", "has_card", "dob",
 )
 
+# The keys of a record that describe its user.
+COMPARED_KEYS: tuple[str, ...] = tuple(key for key in ATTRIBUTE_KEYS if key != "external_id")
+
 LIST_COLUMNS: tuple[str, ...] = ("applied_business", "in_progress_business", "completed_business")
 FLAG_COLUMNS: tuple[str, ...] = ("is_marketing", "is_test", "has_card")
 

@@ -183,7 +183,7 @@ def _small_arrow_batches(spark: SparkSession, rows: int):
 def _opens_again(spark: SparkSession, ledger_path: str, number: int) -> float:
     """When a slice was last sent to, or until when its 429 answers asked to wait; seconds since 1970."""
     sent = F.timestamp_diff("MICROSECOND", F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), "sent_at") / 1e6
-    rows = read_ledger(spark, ledger_path).where(F.col("slice") == number)
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("slice") == number)
     return rows.agg(F.max(sent + F.coalesce("wait_seconds", F.lit(0.0)))).first()[0] or 0.0
 
 
@@ -224,8 +224,10 @@ def settled(batches: DataFrame) -> DataFrame:
     return batches.sparkSession.read.parquet(path)
 
 
-def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+def read_ledger(spark: SparkSession, ledger_path: str, of_runs: bool = False) -> DataFrame:
+    """The ledger of one run, or with ``run_id`` those of all runs below ``ledger_path``."""
+    run = [T.StructField("run_id", T.StringType())] if of_runs else []
+    return spark.read.schema(T.StructType(LEDGER_SCHEMA.fields + run)).parquet(ledger_path)
 
 
 def pending_retries(ledger: DataFrame) -> DataFrame:
@@ -249,6 +251,12 @@ def dead_letters(payloads: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def batch_results(ledger: DataFrame) -> DataFrame:
+    """Per batch its records, attempts (refusals for too many requests are none) and whether it was delivered."""
+    return ledger.groupBy(*batch_keys(ledger)).agg(
+        F.max("n_records").alias("n_records"), F.count_if(F.col("attempt") > 0).cast("int").alias("attempts"), F.bool_or("ok").alias("delivered"))
+
+
 def delivery_summary(ledger: DataFrame, *by: str) -> DataFrame:
     """Records delivered, failed, recovered and failed on retry; success flag. One row, or one per ``by``.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,10 +55,18 @@ def write_payloads(records: DataFrame, path: str, size: int,
 
 
 def store_payloads(payloads: DataFrame, path: str, batches_per_commit: int) -> DataFrame:
-    number = F.floor((F.col("batch_no") - 1) / batches_per_commit).cast("int")
-    payloads.withColumn("slice", number).repartition("slice").write.mode("overwrite").partitionBy("slice").parquet(path)
-    schema = T.StructType(payloads.schema.fields + [T.StructField("slice", T.IntegerType())])
-    return payloads.sparkSession.read.schema(schema).parquet(path)
+    """Store payloads in slices of about ``batches_per_commit`` batches; runs named by ``run_id`` go to folders of their own."""
+    keys = [c for c in ("run_id",) if c in payloads.columns]
+    before = F.lit(0)
+    if keys:  # small runs share a slice, so that many of them take few passes
+        sizes = payloads.groupBy("run_id").agg(F.max("batch_no").alias("batches"))
+        earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+        payloads = payloads.join(sizes.select("run_id", F.coalesce(F.sum("batches").over(earlier), F.lit(0)).alias("before")), "run_id")
+        before = F.col("before")
+    number = F.floor((before + F.col("batch_no") - 1) / batches_per_commit).cast("int")
+    payloads = payloads.withColumn("slice", number).drop("before")
+    payloads.repartition("slice").write.mode("append" if keys else "overwrite").partitionBy(*keys, "slice").parquet(path)
+    return payloads.sparkSession.read.schema(payloads.schema).parquet(path)
 
 
 def send_batches(spark: SparkSession, payloads_path: str, ledger_path: str, transport,
@@ -98,9 +106,25 @@ def _run_path(warehouse: str, table: str, run_id: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}/run_id={run_id}"
 
 
+def deliver_run(spark: SparkSession, records: DataFrame, warehouse: str, transport, config: DeliveryConfig,
+                run_id: str) -> dict[str, int]:
+    """Store the payloads of ``records``, run both passes, store dead letters; the totals of the run."""
+    payloads_path, ledger_path = (_run_path(warehouse, table, run_id) for table in ("payloads", "ledger"))
+    payloads = write_payloads(records, payloads_path, config.batch_size, config.batches_per_commit)
+    stored = payloads.agg(F.count(F.lit(1)).alias("batches"),
+                          F.coalesce(F.sum("n_records"), F.lit(0)).alias("records")).first()
+    totals = dict.fromkeys(("attempts", "records_delivered", "records_recovered", "records_failed", "dead_letter_batches"), 0)
+    if stored["records"]:
+        ledger = delivery.deliver(spark, payloads_path, ledger_path, transport, config)
+        dead = replace_table(delivery.dead_letters(payloads, ledger), _run_path(warehouse, "dead_letters", run_id))
+        found = delivery.delivery_summary(ledger).first().asDict()
+        totals = {name: found.get(name) for name in totals} | {"dead_letter_batches": dead.count()}
+    return stored.asDict() | totals
+
+
 def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, warehouse: str,
                     transport, config: DeliveryConfig) -> DataFrame:
-    """Store payloads, run both passes, store dead letters; one summary row.
+    """``deliver_run`` as a run of its own; one summary row.
 
     ``counts`` holds ``records_read`` and, when known, ``records_kept`` and
     ``records_rejected``; missing ones are taken from the stored payloads
@@ -109,31 +133,10 @@ def deliver_records(spark: SparkSession, records: DataFrame, counts: dict, wareh
     """
     batching.check_batch_size(config.batch_size)
     transport.check()
-    run_id = new_run_id()
-    payloads_path, ledger_path = (_run_path(warehouse, table, run_id) for table in ("payloads", "ledger"))
-    payloads = write_payloads(records, payloads_path, config.batch_size, config.batches_per_commit)
-    stored = payloads.agg(F.count(F.lit(1)).alias("batches"),
-                          F.coalesce(F.sum("n_records"), F.lit(0)).alias("kept")).first()
-    counts = dict(counts)
-    counts.setdefault("records_kept", stored["kept"])
-    counts.setdefault("records_rejected", counts["records_read"] - counts["records_kept"])
-    if counts["records_kept"] == 0:
-        row = dict(counts, batches=0, attempts=0, records_delivered=0, records_recovered=0,
-                   records_failed=0, dead_letter_batches=0, success=False)
-        return spark.createDataFrame([row], RUN_SUMMARY_SCHEMA)
-    ledger = delivery.deliver(spark, payloads_path, ledger_path, transport, config)
-    dead = replace_table(delivery.dead_letters(payloads, ledger), _run_path(warehouse, "dead_letters", run_id))
-    totals = delivery.delivery_summary(ledger).first()
-    row = dict(
-        counts,
-        batches=stored["batches"],
-        attempts=totals["attempts"],
-        records_delivered=totals["records_delivered"],
-        records_recovered=totals["records_recovered"],
-        records_failed=totals["records_failed"],
-        dead_letter_batches=dead.count(),
-        success=totals["records_failed"] == 0 and counts["records_kept"] > 0,
-    )
+    totals = deliver_run(spark, records, warehouse, transport, config, new_run_id())
+    kept = totals.pop("records")
+    row = {"records_kept": kept, "records_rejected": counts["records_read"] - kept} | counts | totals
+    row["success"] = row["records_failed"] == 0 and row["records_kept"] > 0
     return spark.createDataFrame([row], RUN_SUMMARY_SCHEMA)
 
 
@@ -205,3 +208,16 @@ def resume_upload_run(spark: SparkSession, warehouse: str, transport,
     ledger = delivery.resume_delivery(spark, payloads_path, ledger_path, transport, config)
     replace_table(delivery.dead_letters(spark.read.parquet(payloads_path), ledger), _run_path(warehouse, "dead_letters", run_id))
     return delivery.delivery_summary(ledger).drop("attempts")
+
+
+def throttled_upload(spark: SparkSession, root: str, transport, warehouse: str | None = None,
+                     config: DeliveryConfig = DeliveryConfig(resend_limited=True)) -> DataFrame:
+    """Deliver the extract's records to a destination that limits requests; one row per batch.
+
+    A batch refused because too many requests came is sent again when the destination's
+    waiting time is over, as often as needed; only other failures use up its one retry.
+    """
+    wh, run_id = warehouse_or_new(spark, warehouse, "throttled-upload"), new_run_id()
+    transport.check()
+    deliver_run(spark, _records(spark, root), wh, transport, config, run_id)
+    return delivery.batch_results(delivery.read_ledger(spark, _run_path(wh, "ledger", run_id)))
