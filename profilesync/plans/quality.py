@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from profilesync.config import ProfileConfig
 from profilesync.operators import cleaning, quality
+from profilesync.operators.event_table import load_events
 from profilesync.plans.common import signup_rows_of, sources, warehouse_or_new
 from profilesync.sources.sinks import append_table
 from profilesync.sources.schemas import SCHEMAS
@@ -98,3 +99,10 @@ def approx_signup_reach(spark: SparkSession, root: str) -> DataFrame:
 def channel_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Users whose signup events name more than one channel."""
     return quality.channel_conflicts(signup_rows_of(sources(spark, root)))
+
+
+def event_log_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load both event logs into ``<warehouse>/events``, one row per event whatever its deliveries."""
+    src = sources(spark, root)
+    logs = {name: src.read(name) for name in ("event_log_a", "event_log_b")}
+    return load_events(spark, logs, f"{warehouse_or_new(spark, warehouse, 'event-load')}/events")

@@ -36,6 +36,10 @@ class SourceTables:
             self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return self._frames[name]
 
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Let ``table`` stand in for a source, such as some of its rows."""
+        self._frames[name] = table
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS and not name.startswith("_"):
             return self.read(name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from profilesync.config import ProfileConfig
 from profilesync.operators import cleaning
 from profilesync.operators.attribution import attribute_signups
+from profilesync.operators.event_table import load_events
 from profilesync.plans import attribution, handoff, profiles, quality, refresh
 from profilesync.streaming import signups
 from tests.conftest import data_dir
@@ -53,6 +54,39 @@ def test_refresh_equals_rebuild_and_is_idempotent(spark, scratch_dir):
     assert counts["inserted"] == counts["deleted"] == 0 and counts["updated"] == changed.exceptAll(full).count()
 
 
+def test_refresh_recomputes_changed_users_only(spark, scratch_dir):
+    """One account is renamed, one goes, and another user gains an application; all names are made up."""
+    root, table = data_dir("sf0.01"), f"{scratch_dir}/profiles_table"
+    before = refresh.refresh_profiles(spark, root, table)
+    ids = [r["_id"] for r in spark.read.parquet(f"{root}/accounts.parquet").orderBy("_id").limit(3).collect()]
+    folder = f"{scratch_dir}/changed"
+    os.mkdir(folder)
+    for name in refresh.PROFILE_SOURCES:
+        if name not in ("accounts", "applications_a"):
+            os.symlink(f"{root}/{name}.parquet", f"{folder}/{name}.parquet")
+    accounts = spark.read.parquet(f"{root}/accounts.parquet").where(F.col("_id") != ids[1])
+    accounts.withColumn("name", F.when(F.col("_id") == ids[0], "New Name").otherwise(F.col("name"))).write.parquet(f"{folder}/accounts.parquet")
+    applications = spark.read.parquet(f"{root}/applications_a.parquet")
+    more = applications.where("user.onlineUserId is not null").limit(1).withColumns({
+        "_id": F.lit("new"), "user": F.struct(F.lit(ids[2]).alias("onlineUserId"))})
+    applications.unionByName(more).write.parquet(f"{folder}/applications_a.parquet")
+    after = refresh.refresh_profiles(spark, folder, table)
+    full = profiles.build_profiles(spark, folder)
+    assert after.exceptAll(full).count() == 0 and full.exceptAll(after).count() == 0
+    counts = spark.read.json(f"{table}/_manifests").where("version = 2").first()
+    assert (counts["recomputed"], counts["deleted"], counts["inserted"]) == (3, 1, 0) and before.count() == after.count() + 1
+
+
+def test_events_loaded_in_portions_equal_one_load(spark, scratch_dir):
+    logs = {name: spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").where("event_time >= '2025-09-20'") for name in ("event_log_a", "event_log_b")}
+    whole = load_events(spark, logs, f"{scratch_dir}/whole")
+    for portion in (1, 0, 2, 0):
+        part = {name: log.where(F.pmod(F.hash("server_upload_time"), F.lit(3)) == portion) for name, log in logs.items()}
+        table = load_events(spark, part, f"{scratch_dir}/portions")
+    assert table.count() == whole.count() and table.exceptAll(whole).count() == 0
+    assert whole.count() == sum(log.select("insert_id").distinct().count() for log in logs.values())
+
+
 def test_stream_and_batch_build_share_a_warehouse(spark, scratch_dir):
     logs, warehouse = f"{scratch_dir}/logs", f"{scratch_dir}/warehouse"
     for name in ("event_log_a", "event_log_b"):
