@@ -30,7 +30,7 @@ from profilesync.llm.arrow import Batches, in_slices, schema_with, with_column
 from profilesync.llm.storage import stored
 
 UNKNOWN = "und"
-#: Most frequent words, and n-grams, that a model takes from each language.
+#: Most frequent words, and n-grams, that a model takes from each language; of equal counts all or none.
 LANGUAGE_ENTRIES = 25_000
 #: Added to the number of words (or n-grams) of each language, so that few texts give no high frequencies.
 SMOOTHING = 1000
@@ -97,8 +97,10 @@ class LanguageModel:
 
 def _log_frequencies(counts: DataFrame, key: str, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     """Log shares in every language of the words (or n-grams) that are among the most frequent of one."""
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), key)
-    top = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= LANGUAGE_ENTRIES).select(key).distinct()
+    sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("keys"))  # no sort of all keys: few numbers differ
+    sizes = sizes.withColumn("so_far", F.sum("keys").over(Window.partitionBy("lang").orderBy(F.desc("n"))))
+    least = sizes.where(F.col("so_far") <= LANGUAGE_ENTRIES).groupBy("lang").agg(F.min("n").alias("least"))
+    top = counts.join(least, "lang").where("n >= least").select(key).distinct()
     rows = counts.join(top, key, "left_semi").toArrow()
     sums = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     totals = np.array([sums.get(lang, 0) for lang in languages], np.float64) + SMOOTHING
