@@ -45,12 +45,13 @@ def comparable_words(line: Column) -> Column:
     return F.split(F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def word_letters(words: Column) -> Column:
+def word_letters(words: Column, salt: int = 0) -> Column:
     """``words`` as a text with one letter for each, so that edit distance counts words.
 
-    The letter is one of 20,000 from U+4E00 on, by hash.
+    The letter is one of 20,000 from U+4E00 on, by hash. Words with the same letter differ
+    under another ``salt``, so lines are compared under two.
     """
-    code = lambda w: F.hex(F.pmod(F.hash(w), F.lit(20000)).cast("long") + 0x4E00)
+    code = lambda w: F.hex(F.pmod(F.hash(w, F.lit(salt)), F.lit(20000)).cast("long") + 0x4E00)
     return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
@@ -91,15 +92,15 @@ def _compared(runs: DataFrame, others: DataFrame, wanted: Column, letters: DataF
         (F.abs(F.col("a.size") - F.col("b.size")) <= allowed) & (turned <= 2 * allowed))
     pairs = stored(pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "dedup-pairs")
     for side in ("a", "b"):
-        pairs = pairs.join(letters.select(F.col("line").alias(side), F.col("letters").alias(f"{side}_letters")), side)
+        pairs = pairs.join(letters.select(F.col("line").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("letters", "others")]), side)
     allowed = allowed_edits(F.greatest(F.length("a_letters"), F.length("b_letters")))
-    distance = F.call_function("levenshtein", F.col("a_letters"), F.col("b_letters"), allowed)  # -1 if above
-    return pairs.where(distance >= 0).select("a", "b")
+    distance = lambda c: F.call_function("levenshtein", F.col(f"a_{c}"), F.col(f"b_{c}"), allowed)  # -1 if above
+    return pairs.where(distance("letters") >= 0).where(distance("others") >= 0).select("a", "b")
 
 
 def _similar_groups(lines: DataFrame) -> DataFrame:
-    """``connected_groups`` of similar lines, given as ``line`` (an id) and ``letters``."""
-    different = stored(lines.select("line", "letters").distinct(), "dedup-letters")
+    """``connected_groups`` of similar lines, given as ``line`` (an id), ``letters`` and ``others`` (under another salt)."""
+    different = stored(lines.select("line", "letters", "others").distinct(), "dedup-letters")
     runs = different.select("line", F.explode(indexed_runs(F.col("letters"))).alias("run"))
     shared = runs.groupBy("run").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stored(runs.join(shared, "run"), "dedup-shared")
@@ -119,7 +120,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     lines = documents.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     words = lines.select("doc_id", "text_key", "line_no", comparable_words(F.col("text")).alias("words"))
     lines = stored(words.select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"),
-                                word_letters(F.col("words")).alias("letters")),
+                                word_letters(F.col("words")).alias("letters"), word_letters(F.col("words"), 1).alias("others")),
                    "dedup-lines").where(F.length("letters") >= LEAST_WORDS)  # after storing, so that words are found once
     groups = _similar_groups(lines).withColumnRenamed("node", "line")
     places = lines.join(groups, "line", "left").select(

@@ -112,6 +112,12 @@ def test_repeated_lines_stay_once(spark):
     assert (got[4]["text"], got[5]["text"], got[None]["text"]) == (None, "", "no id\nshort")
 
 
+def test_lines_that_differ_in_a_number_stay(spark):
+    """With 1,500 numbers, some share a letter under one salt; lines of six words must be equal."""
+    rows = [(i, f"invoice number for this month {i}") for i in range(1500)]
+    assert line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").count() == 0
+
+
 def test_lines_with_few_changed_words_are_found(spark):
     """Long lines share a passage, so that its runs are crowded; each line has one copy at the limit of similarity."""
     rng, rows = random.Random(6), []
