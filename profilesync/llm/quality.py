@@ -1,17 +1,24 @@
 """Quality rules whose cutoffs bound the share of good documents they reject.
 
 Each rule rejects documents whose signal (symbols, capitals, exclamation marks,
-repeated lines or words) lies above a cutoff. Labelled documents decide how
-strict a rule may be in each language: a cutoff is certified when the exact
-binomial test shows, at the corrected level, that it rejects less than its share
-of the good documents. The strictest certified cutoff is used. The shares of all
-rules add up to ``FALSE_REJECTIONS``, and the level is divided by the number of
-tests (rules, cutoffs and languages), so with probability ``1 - ERROR`` no
-language loses more than that share. Without enough labels a rule rejects nothing.
+repeated lines or words) lies above a cutoff. The rules get stricter together, in
+the fixed steps of ``SIGNALS``. Labelled good documents decide how many steps a
+language may take: a step is certified when the exact binomial test shows that all
+rules together reject less than ``FALSE_REJECTIONS`` of the good documents, and so
+did every laxer step. As the order is fixed and stops at the first failure, only the
+number of languages needs correction: with probability ``1 - ERROR``, no language
+loses more than that share.
+
+Languages with too few good labels to certify anything alone are judged as one
+group; there the share holds for the group as a whole, not for each language. If
+the group has too few as well, or a language has no label at all, only the base
+rules count.
 
 NULL and empty texts have no words and fail the base rules. Documents without a
-language are a stratum of their own. Columns other than ``doc_id``, ``text`` and
-``lang`` are ignored. Only labels of the documents given count.
+language count as a language of their own. Repeated rows are judged each, and a
+labelled document counts as often as it occurs. Empty tables give an empty result.
+Columns other than ``doc_id``, ``text`` and ``lang`` are ignored. Only labels of the
+documents given count.
 """
 
 from __future__ import annotations
@@ -25,15 +32,15 @@ from profilesync.llm.words import SPACE, SPACES, bind, split_words
 FALSE_REJECTIONS = 0.03
 ERROR = 0.05
 LEAST_WORDS = 50
-#: Signals, and the cutoffs tried for each.
+#: Signals, and their cutoffs from the laxest step to the strictest.
 SIGNALS = {
-    "symbol_share": "try_divide(n_symbols, word_chars)",
-    "capital_share": "try_divide(n_capitals, word_chars)",
-    "exclamation_share": "try_divide(n_exclamations, n_words)",
-    "duplicate_line_share": "try_divide(n_dup_lines, n_lines)",
-    "repeat_word_share": "try_divide(n_repeat_words, n_words)",
+    "symbol_share": ("try_divide(n_symbols, word_chars)", (0.5, 0.3, 0.2, 0.1, 0.05, 0.02)),
+    "capital_share": ("try_divide(n_capitals, word_chars)", (0.8, 0.6, 0.5, 0.4, 0.3, 0.2)),
+    "exclamation_share": ("try_divide(n_exclamations, n_words)", (0.5, 0.3, 0.2, 0.1, 0.05, 0.02)),
+    "duplicate_line_share": ("try_divide(n_dup_lines, n_lines)", (0.8, 0.6, 0.5, 0.4, 0.3, 0.2)),
+    "repeat_word_share": ("try_divide(n_repeat_words, n_words)", (0.5, 0.4, 0.3, 0.25, 0.2, 0.15)),
 }
-CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5)
+STEPS = 6
 
 
 def count_repeated_words(words: Column) -> Column:
@@ -100,21 +107,28 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.exp(total)).otherwise(1.0)
 
 
-def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
-                      error: float = ERROR) -> DataFrame:
-    """Per ``lang``: the strictest certified cutoff of each rule, NULL where there is none."""
-    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    tried = F.array(*[F.struct(F.lit(name).alias("rule"), F.lit(cutoff).alias("cutoff"),
-                               F.coalesce(F.expr(signal) > cutoff, F.lit(False)).alias("rejected"))
-                      for name, signal in SIGNALS.items() for cutoff in CUTOFFS])
-    good = good.where(~fails_base())
-    tests = good.select("lang", F.explode(tried).alias("t")).groupBy("lang", "t.rule", "t.cutoff").agg(
-        F.count("*").alias("n"), F.count_if("t.rejected").alias("k"))
-    tests = tests.withColumn("tests", F.count("*").over(Window.partitionBy(F.lit(0))))
-    chance = binomial_at_most(F.col("k"), F.col("n"), false_rejections / len(SIGNALS))
-    certified = tests.where(chance * F.col("tests") <= error)
-    return certified.groupBy("lang").agg(
-        *[F.min(F.when(F.col("rule") == name, F.col("cutoff"))).alias(f"{name}_cutoff") for name in SIGNALS])
+def steps_passed() -> Column:
+    """How many steps, from the laxest on, leave a document in."""
+    passed = [F.when(F.expr(signal) > cutoff, step).otherwise(STEPS)
+              for signal, cutoffs in SIGNALS.values() for step, cutoff in enumerate(cutoffs)]
+    return F.least(*passed)
+
+
+def certified_steps(measured: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
+                    error: float = ERROR) -> DataFrame:
+    """``lang`` and ``steps``, the number of certified steps, for each language with good labels."""
+    good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi").where(~fails_base())
+    rejected = [F.count_if(steps_passed() <= step).alias(f"k{step}") for step in range(STEPS)]
+    languages = good.groupBy("lang").agg(F.count("*").alias("n"), *rejected)
+    everywhere = Window.partitionBy(F.lit(0))  # one row per language
+    languages = languages.withColumn("level", error / F.count("*").over(everywhere))
+    alone = F.pow(F.lit(1 - false_rejections), F.col("n")) <= F.col("level")
+    stratum = Window.partitionBy("alone", F.when(F.col("alone"), F.struct("lang")))
+    languages = languages.withColumn("alone", alone).select(
+        "lang", "level", *[F.sum(c).over(stratum).alias(c) for c in ("n", *[f"k{step}" for step in range(STEPS)])])
+    failed = [F.when(binomial_at_most(F.col(f"k{step}"), F.col("n"), false_rejections) > F.col("level"), step).otherwise(STEPS)
+              for step in range(STEPS)]
+    return languages.select("lang", F.least(*failed).alias("steps"))
 
 
 def fails_base() -> Column:
@@ -125,12 +139,9 @@ def fails_base() -> Column:
 def apply_quality_rules(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The counts of each document, ``base_failed``, and ``kept`` by base and certified rules."""
     measured = stored(measure(documents), "quality-counts")
-    cutoffs = certified_cutoffs(measured, labels)
-    rejected = F.lit(False)
-    for name, signal in SIGNALS.items():
-        rejected |= F.coalesce(F.expr(signal) > F.col(f"{name}_cutoff"), F.lit(False))
-    cutoffs = cutoffs.withColumnRenamed("lang", "stratum")
-    judged = measured.join(cutoffs, F.col("lang").eqNullSafe(F.col("stratum")), "left")
+    steps = certified_steps(measured, labels).withColumnRenamed("lang", "stratum")
+    judged = measured.join(steps, F.col("lang").eqNullSafe(F.col("stratum")), "left")
+    rejected = steps_passed() < F.coalesce("steps", F.lit(0))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         fails_base().alias("base_failed"), (~fails_base() & ~rejected).alias("kept"))

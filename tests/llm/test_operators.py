@@ -6,6 +6,7 @@ All texts, chat turns and vectors are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import numpy as np
@@ -169,6 +170,37 @@ def test_repeated_words_and_binomial_bound(spark):
     assert tail == pytest.approx(sum(p for p in (0.98**400, 400 * 0.02 * 0.98**399, 79800 * 0.02**2 * 0.98**398)))
 
 
+def test_quality_verdicts_equal_brute_force(spark):
+    """Made-up texts, some with many capitals; two languages have few labels, one has none."""
+    rng, rows = random.Random(8), []
+    for lang, count in [("en", 700), ("de", 130), (None, 130), ("fr", 20)]:
+        for _ in range(count):
+            words = sentence(rng, 60).split(" ")
+            capitals = 45 if rng.random() < 0.01 else rng.choice([0, 0, 5])
+            rows.append((len(rows), " ".join(w.upper() if i < capitals else w for i, w in enumerate(words)), lang))
+    labels = [(i, 1) for i, _, lang in rows if lang != "fr"]
+    share = [sum(c.isupper() for c in text) / len(text.replace(" ", "")) for _, text, _ in rows]
+    steps = {}
+    for langs in (["en"], ["de", None]):
+        own = [share[i] for i, _, lang in rows if lang in langs]
+        certified = 0
+        for cutoff in quality.SIGNALS["capital_share"][1]:
+            k, n = sum(s > cutoff for s in own), len(own)
+            if sum(math.comb(n, i) * 0.03**i * 0.97**(n - i) for i in range(k + 1)) > 0.05 / 3:
+                break
+            certified += 1
+        steps |= dict.fromkeys(langs, certified)
+    assert min(steps.values()) > 0
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    good = spark.createDataFrame(labels, "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality.apply_quality_rules(documents, good).collect()}
+    for i, _, lang in rows:
+        assert kept[i] == all(share[i] <= cutoff for cutoff in quality.SIGNALS["capital_share"][1][:steps.get(lang, 0)])
+    assert not all(kept.values())
+    assert quality.apply_quality_rules(documents.limit(0), good).count() == 0
+    assert quality.apply_quality_rules(documents, good.limit(0)).where("kept").count() == len(rows)
+
+
 def test_language_of_seen_and_unseen_words(spark):
     rows = [(1, "the house and the garden", "en"), (2, "das haus und der garten", "de")] * 5
     model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
