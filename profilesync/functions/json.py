@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+#: From the last match on: other characters and whole strings, then a number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_json_strict(text: Column) -> Column:
@@ -32,6 +34,9 @@ def json_object_field(doc: Column, key: str) -> Column:
 
     A string gives its content, a number or boolean its JSON text, a nested
     value its JSON text; JSON null, an absent key, a document that is not an
-    object and invalid JSON give NULL.
+    object and invalid JSON give NULL. A variant keeps a number's value but not its
+    text (``1.50``, ``1e3``), so for these the document is read with numbers as strings.
     """
-    return F.try_variant_get(parse_json_strict(doc), f"$.{key}", "string")
+    value = F.try_variant_get(parse_json_strict(doc), f"$.{key}", "string")
+    as_text = F.try_variant_get(F.try_parse_json(F.regexp_replace(doc, NEXT_NUMBER, '$1"$2"')), f"$.{key}", "string")
+    return F.when(value.rlike("^-?[0-9]"), as_text).otherwise(value)

@@ -106,11 +106,13 @@ def orphan_user_ids(sources: Sequence[tuple[str, DataFrame, Column]], accounts:
 def event_duplicates(name: str, events: DataFrame, rules: Sequence[SignupRule]) -> DataFrame:
     """Repeated delivery in one log: copies, re-uploads and copied signup rows.
 
-    Whole rows are grouped first (copies collapse map-side), then grouped by
-    event id, then totalled: three aggregation levels, no joins.
+    Copies are grouped first, by their event id, upload time and a hash of the whole
+    row (with its NULLs, which the hash would skip), so that properties are not
+    shuffled. Then rows are grouped by event id and totalled, without joins.
     """
     signup = F.col("event_type").isin([r.event_type for r in rules])
-    rows = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("n"))
+    whole_row = F.xxhash64(*events.columns, *[F.col(c).isNull() for c in events.columns])
+    rows = events.groupBy("insert_id", "server_upload_time", "event_type", whole_row.alias("row")).agg(F.count(F.lit(1)).alias("n"))
     per_event = rows.groupBy("insert_id").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -12,7 +12,8 @@ checkpoint, so a stopped query restarts where it left off.
   into that batch's own folder of the channel table; a replayed batch
   overwrites its folder. The maximum is order-independent, so the current
   channel of a user is the maximum over its update rows. Every 50 micro-batches
-  are folded into a snapshot, so that reads stay short.
+  are folded into a snapshot, so that reads stay short; updates that the snapshot
+  before it holds are then deleted, if this run of the stream wrote them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from profilesync.config import ProfileConfig
 from profilesync.operators.attribution import attribute_signups, resolve_channel
 from profilesync.plans.common import warehouse_or_new
 from profilesync.sources.schemas import EVENT_LOG
-from profilesync.sources.sinks import path_exists
+from profilesync.sources.sinks import delete_folder, path_exists
 
 #: The stream's signup table. Batch builds replace ``signup_channels`` whole, which a stream's table must not be.
 LIVE_TABLE = "signup_channels_live"
@@ -58,11 +59,18 @@ def stream_signup_channels(spark: SparkSession, path_a: str, path_b: str, table:
 
 
 def _write_updates(table: str):
+    written = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/updates/batch={batch_id}")
+        folder = f"{table}/updates/batch={batch_id}"
+        if not path_exists(batch.sparkSession, folder):
+            written.append((batch_id, folder))
+        batch.write.mode("overwrite").parquet(folder)
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
             current = current_channels(batch.sparkSession, table, before=batch_id)
             current.write.mode("overwrite").parquet(f"{table}/snapshots/upto={batch_id}")
+            while written and written[0][0] <= batch_id - SNAPSHOT_EVERY:
+                delete_folder(batch.sparkSession, written.pop(0)[1])
     return write
 
 

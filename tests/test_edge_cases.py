@@ -12,6 +12,7 @@ from profilesync.config import PRODUCT_A_SIGNUP_RULES, PRODUCT_B_SIGNUP_RULES, E
 from profilesync.functions.phones import compose_phone, is_international_phone, normalize_phone
 from profilesync.functions.stages import stage_object
 from profilesync.operators import attribution, cleaning, enrolment, profile
+from profilesync.operators.quality import event_duplicates
 from profilesync.sources.schemas import APPLICATIONS_A, ENROLMENTS_A, ENROLMENTS_B, EVENT_LOG
 
 D = dt.datetime
@@ -35,6 +36,12 @@ def test_signup_rules(spark):
         ("u7", "Signup_Completed", '{"brand":"sc"}'),
         ("u8", "signup_completed ", '{"brand":"sc"}'),
         ("u9", "signup_completed", '{"brand":null}'),
+        ("w1", "signup_completed", '{"brand":1.50}'),
+        ("w2", "signup_completed", '{"a 7\\\\":"\\"8", "x":{"brand":2.0}, "brand":5, "brand" : -1e3 , "z":1}'),
+        ("w3", "signup_completed", '{"brand":"1.50 \\u00e9"}'),
+        ("w4", "signup_completed", '{"brand":true}'),
+        ("w5", "signup_completed", '{"brand":[1.5,"x"]}'),
+        ("w6", "signup_completed", '[{"brand":1.50}]'),
     ])
     b = events(spark, [
         ("v1", "main_signup_join_completed", '{"business":"sc"}'),
@@ -46,9 +53,17 @@ def test_signup_rules(spark):
     assert got == sorted([
         ("u1", None), ("u2", None), ("u3", " hh"), ("u4", None), ("u5", None), ("u6", "7"),
         ("", "kdt"), ("u9", None), ("v1", None), ("v2", ""), ("v3", "SC"),
+        ("w1", "1.50"), ("w2", "-1e3"), ("w3", "1.50 é"), ("w4", "true"), ("w5", '[1.5,"x"]'), ("w6", None),
     ])
 
 
+def test_rows_with_nulls_in_other_places_are_no_copies(spark):
+    rest = ("signup_completed", None, None, None, None, None)
+    rows = [("i", "u", None, *rest), ("i", None, "u", *rest), ("i", None, "u", *rest)]
+    row = event_duplicates("log", spark.createDataFrame(rows, EVENT_LOG), PRODUCT_A_SIGNUP_RULES).first()
+    assert tuple(row) == ("log", 3, 1, 1, 0, 1)
+
+
 def test_resolve_channel_string_order(spark):
     rows = spark.createDataFrame(
         [("u", "hh"), ("u", "kdt"), ("u", "sc"), ("u", None), ("w", None), ("x", ""), ("x", "hh"), (None, "sc")],

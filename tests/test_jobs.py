@@ -109,6 +109,7 @@ def test_channel_updates_are_folded_into_snapshots(spark, scratch_dir, monkeypat
         write(batch, batch_id)
     assert {tuple(r) for r in signups.current_channels(spark, scratch_dir).collect()} == {("u", "e"), ("v", "c"), ("w", "d")}
     assert {r["upto"] for r in spark.read.parquet(f"{scratch_dir}/snapshots").collect()} == {1, 3}
+    assert {r["batch"] for r in spark.read.parquet(f"{scratch_dir}/updates").select("batch").distinct().collect()} == {2, 3, 4}
 
 
 def test_signup_stream_restart_adds_nothing(spark, scratch_dir):
