@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +148,33 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
 
 
+def test_vectors_with_repeated_and_missing_ids(spark):
+    """Id 1 has two vectors, each with a copy elsewhere."""
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (None, [1.0, 0.0]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
+    got = embedding_dedup.link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    expected = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 1, False), (None, 0, None, True), (4, 1, 4, True), (4, 1, 4, True)]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
+    assert embedding_dedup.link_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_vector_buckets_stay_small_and_hold_near_pairs():
+    """Pairs at exactly the least cosine; unrelated vectors that share buckets must not grow with their number."""
+    random, size = np.random.default_rng(5), 64
+    for count in (400, 2000, 10_000):
+        tables, projections = embedding_dedup.hash_sizes(count)
+        one = random.standard_normal((count // 2, size))
+        one /= np.linalg.norm(one, axis=1, keepdims=True)
+        side = random.standard_normal(one.shape)
+        side -= (side * one).sum(axis=1, keepdims=True) * one
+        other = 0.95 * one + math.sqrt(1 - 0.95**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+        batch = pa.RecordBatch.from_pydict({"vector": pa.array(range(2 * len(one))), "embedding": pa.array(list(np.concatenate([one, other])))})
+        codes = np.concatenate([np.stack(b["codes"].to_numpy(zero_copy_only=False)) for b in embedding_dedup._hash(tables, projections, iter([batch]))])
+        near = codes[:len(one)] == codes[len(one):]
+        assert near.any(axis=1).mean() > 0.92
+        met = sum((np.unique(column, return_counts=True)[1] ** 2).sum() - len(codes) for column in codes.T) - 2 * near.sum()
+        assert met / len(codes) < 1.5
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, sentence(rng, rng.randint(1, 60)), "abc"[i % 3] if i % 7 else None) for i in range(600)]
