@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesync.llm.arrow import Batches
-from profilesync.llm.components import connected_groups
 from profilesync.llm.storage import stored
+from profilesync.operators.groups import connected_groups
 
 LEAST_COSINE = 0.95
 RECALL, UNRELATED, STEP = 0.95, 0.02, 2.0

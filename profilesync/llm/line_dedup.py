@@ -1,6 +1,7 @@
 """Removal of repeated lines across documents, also of slightly changed ones.
 
-Lines are compared by their words in lower case, without punctuation and spacing.
+Lines are compared by their words in lower case, without punctuation and spacing. In
+scripts that put no spaces between words, each letter counts as a word.
 Equal lines are one line from then on. Two lines count as the same when at least
 ``SIMILAR`` of their words are equal by edit distance. Of each connected group of
 lines, the first occurrence (by ``doc_id``, then line) stays in its text.
@@ -29,8 +30,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilesync.llm.components import connected_groups
 from profilesync.llm.storage import stored
+from profilesync.operators.groups import connected_groups
 
 LEAST_WORDS = 5
 SIMILAR = 0.85
@@ -38,11 +39,14 @@ SIMILAR = 0.85
 RUN = 3
 #: Numbers of 64 bits that hold the parities of a line's words.
 PARITIES = 4
+#: A letter of a script without spaces between words.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def comparable_words(line: Column) -> Column:
     """The words of ``line`` that count for its comparison; one empty word if it has none."""
-    return F.split(F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), " ")
+    spaced = F.regexp_replace(F.lower(line), UNSPACED, " $1 ")
+    return F.split(F.btrim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def word_letters(words: Column, salt: int = 0) -> Column:

@@ -40,8 +40,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesync.llm.arrow import Batches, in_slices
-from profilesync.llm.components import connected_groups
 from profilesync.llm.storage import stored
+from profilesync.operators.groups import connected_groups
 
 SHINGLE_WORDS = 5
 SMALL_SET = 64

@@ -120,6 +120,16 @@ def test_lines_that_differ_in_a_number_stay(spark):
     assert line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").count() == 0
 
 
+def test_repeated_lines_without_spaces_stay_once(spark):
+    """Made-up notices; repeated rows keep the same lines, and other columns stay."""
+    notice, other = "本网站使用浏览器缓存来改善服务", "この記事は会員だけが読めます"
+    rows = [(1, notice, "x"), (2, f"{other}\n{notice}。", "y"), (2, f"{other}\n{notice}。", "y"), (3, "天气很好", "z"), (4, "天气很好", "z")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_removed string")
+    got = [(r["doc_id"], r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(table).orderBy("doc_id").collect()]
+    assert got == [(1, notice, 0), (2, other, 1), (2, other, 1), (3, "天气很好", 0), (4, "天气很好", 0)]
+    assert line_dedup.drop_repeated_lines(table.limit(0)).count() == 0
+
+
 def test_lines_with_few_changed_words_are_found(spark):
     """Long lines share a passage, so that its runs are crowded; each line has one copy at the limit of similarity."""
     rng, rows = random.Random(6), []
