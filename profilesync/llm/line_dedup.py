@@ -30,7 +30,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilesync.llm.storage import stored
+from profilesync.llm.storage import Intermediate, stored
 from profilesync.operators.groups import connected_groups
 
 LEAST_WORDS = 5
@@ -45,18 +45,25 @@ UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhme
 
 def comparable_words(line: Column) -> Column:
     """The words of ``line`` that count for its comparison; one empty word if it has none."""
-    spaced = F.regexp_replace(F.lower(line), UNSPACED, " $1 ")
-    return F.split(F.btrim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
+    lower = F.lower(line)
+    spaced = F.regexp_replace(F.regexp_replace(lower, UNSPACED, " $1 "), r"[^\p{L}\p{N}]+", " ")
+    plain = F.octet_length(line) == F.length(line)  # ASCII, which a simpler pattern covers
+    return F.split(F.btrim(F.when(plain, F.regexp_replace(lower, "[^a-z0-9]+", " ")).otherwise(spaced)), " ")
 
 
-def word_letters(words: Column, salt: int = 0) -> Column:
-    """``words`` as a text with one letter for each, so that edit distance counts words.
+def word_codes(words: Column) -> Column:
+    """A number for each word, by hash. Tables hold these, as they take less room than the words."""
+    return F.transform(words, lambda word: F.hash(word))
 
-    The letter is one of 20,000 from U+4E00 on, by hash. Words with the same letter differ
-    under another ``salt``, so lines are compared under two.
+
+def code_letters(codes: Column, part: int) -> Column:
+    """``codes`` as a text with one letter for each, so that edit distance counts words.
+
+    The letter is one of 20,000 from U+4E00 on. Codes with the same letter differ in the
+    other ``part``, so lines are compared in parts 0 and 1.
     """
-    code = lambda w: F.hex(F.pmod(F.hash(w, F.lit(salt)), F.lit(20000)).cast("long") + 0x4E00)
-    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+    letter = lambda code: F.hex(F.pmod(F.floor(code / 20000**part), F.lit(20000)).cast("long") + 0x4E00)
+    return F.decode(F.unhex(F.array_join(F.transform(codes, letter), "")), "UTF-16BE")
 
 
 def allowed_edits(words: Column) -> Column:
@@ -64,79 +71,89 @@ def allowed_edits(words: Column) -> Column:
     return F.floor(words * (1 - SIMILAR) + 1e-9).cast("int")
 
 
-def indexed_runs(letters: Column) -> Column:
+def indexed_runs(codes: Column) -> Column:
     """Hashes of the first runs of a line, among them the first that it shares with any similar line.
 
     A line ``more`` words longer may differ in ``allowed_edits`` of its length. Each
     edit changes ``RUN`` runs at most, and one less where it adds a word.
     """
-    each, size = F.split(letters, ""), F.length(letters)
-    rows = F.arrays_zip(*[F.slice(each, 1 + i, F.greatest(size - RUN + 1, F.lit(0))) for i in range(RUN)])
+    size = F.size(codes)
+    starts = F.slice(codes, F.lit(1), F.greatest(size - RUN + 1, F.lit(0)))
+    runs = F.transform(starts, lambda code, at: F.xxhash64(code, *[F.get(codes, at + i) for i in range(1, RUN)]))
     changed = F.greatest(*[RUN * allowed_edits(size + more) - more for more in range(math.ceil(1 / (1 - SIMILAR)))])
-    return F.slice(F.array_sort(F.array_distinct(F.transform(rows, lambda run: F.xxhash64(run)))), 1, changed + 1)
+    return F.slice(F.sort_array(F.array_distinct(runs)), F.lit(1), changed + 1)
 
 
-def word_parities(letters: Column) -> Column:
+def word_parities(codes: Column) -> Column:
     """Bits that tell for each class of words whether the line has an odd number of them; an edit turns two at most."""
-    codes = F.transform(F.split(letters, ""), lambda letter: F.ascii(letter))
-
     def parities(part: int) -> Column:
-        own = F.filter(codes, lambda code: F.floor(code / 64) % PARITIES == part)
+        own = F.filter(codes, lambda code: F.pmod(F.floor(code / 64), F.lit(PARITIES)) == part)
         return F.aggregate(own, F.lit(0).cast("long"), lambda bits, code: bits.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), (code % 64).cast("int"))))
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, F.lit(64)).cast("int"))))
 
     return F.array(*[parities(part) for part in range(PARITIES)])
 
 
-def _compared(runs: DataFrame, others: DataFrame, wanted: Column, letters: DataFrame) -> DataFrame:
+def _compared(runs: DataFrame, others: DataFrame, wanted: Column, lines: DataFrame, kept: Intermediate) -> DataFrame:
     """Links between lines of ``runs`` (``a``) and of ``others`` (``b``) that share a run, where ``wanted`` holds."""
     allowed = allowed_edits(F.greatest("a.size", "b.size"))
     turned = sum((F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(PARITIES)), F.lit(0))
     pairs = runs.alias("a").join(others.alias("b"), "run").where(wanted).where(
         (F.abs(F.col("a.size") - F.col("b.size")) <= allowed) & (turned <= 2 * allowed))
-    pairs = stored(pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "dedup-pairs")
+    pairs = kept.store(pairs.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "dedup-pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    letters = kept.store(lines.join(named, "line", "left_semi").select(
+        "line", code_letters(F.col("codes"), 0).alias("letters"), code_letters(F.col("codes"), 1).alias("others")), "dedup-letters")
     for side in ("a", "b"):
         pairs = pairs.join(letters.select(F.col("line").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("letters", "others")]), side)
     allowed = allowed_edits(F.greatest(F.length("a_letters"), F.length("b_letters")))
     distance = lambda c: F.call_function("levenshtein", F.col(f"a_{c}"), F.col(f"b_{c}"), allowed)  # -1 if above
-    return pairs.where(distance("letters") >= 0).where(distance("others") >= 0).select("a", "b")
-
-
-def _similar_groups(lines: DataFrame) -> DataFrame:
-    """``connected_groups`` of similar lines, given as ``line`` (an id), ``letters`` and ``others`` (under another salt)."""
-    different = stored(lines.select("line", "letters", "others").distinct(), "dedup-letters")
-    runs = different.select("line", F.explode(indexed_runs(F.col("letters"))).alias("run"))
-    shared = runs.groupBy("run").agg(F.min("line").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(runs.join(shared, "run"), "dedup-shared")
-    about = different.join(shared.select("line").distinct(), "line", "left_semi").select(
-        "line", F.length("letters").alias("size"), word_parities(F.col("letters")).alias("parities"))
-    shared = stored(shared.join(about, "line"), "dedup-runs")
-    links = _compared(shared.where("line = first"), shared, F.col("a.line") != F.col("b.line"), different)
-    groups = connected_groups(links)
-    shared = shared.join(groups, F.col("line") == F.col("node"), "left").withColumn("group", F.coalesce("component", "line"))
-    shared = stored(shared.select("run", "line", "size", "parities", "group"), "dedup-groups")
-    return connected_groups(groups.union(_compared(shared, shared, F.col("a.group") < F.col("b.group"), different)))
+    return kept.store(pairs.where(distance("letters") >= 0).where(distance("others") >= 0).select("a", "b"), "dedup-links")
+
+
+def _similar_groups(lines: DataFrame, kept: Intermediate) -> DataFrame:
+    """``connected_groups`` of similar lines, given as different ``line`` (an id) and ``codes``."""
+    runs = lines.select("line", F.explode(indexed_runs(F.col("codes"))).alias("run"))
+    several = kept.store(runs.groupBy("run").agg(F.min("line").alias("first"), F.max("line").alias("last")).where(
+        "first < last").drop("last"), "dedup-several")
+    shared = kept.store(runs.join(several, "run"), "dedup-shared")
+    kept.drop(several)
+    traits = kept.store(lines.join(shared.select("line").distinct(), "line", "left_semi").select(
+        "line", F.size("codes").alias("size"), word_parities(F.col("codes")).alias("parities")), "dedup-traits")
+    first = shared.where("line = first").join(traits, "line")
+    groups = connected_groups(_compared(first, shared.join(traits, "line"), F.col("a.line") != F.col("b.line"), lines, kept))
+    grouped = shared.join(traits, "line").join(groups, F.col("line") == F.col("node"), "left").select(
+        "run", "line", "size", "parities", F.coalesce("component", "line").alias("group"))
+    grouped = kept.store(grouped, "dedup-groups")
+    kept.drop(shared, traits)
+    return connected_groups(groups.union(_compared(grouped, grouped, F.col("a.group") < F.col("b.group"), lines, kept)))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and their number in ``n_removed``."""
+    kept = Intermediate()
     text_key = F.xxhash64("text")
     lines = documents.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     words = lines.select("doc_id", "text_key", "line_no", comparable_words(F.col("text")).alias("words"))
-    lines = stored(words.select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"),
-                                word_letters(F.col("words")).alias("letters"), word_letters(F.col("words"), 1).alias("others")),
-                   "dedup-lines").where(F.length("letters") >= LEAST_WORDS)  # after storing, so that words are found once
-    groups = _similar_groups(lines).withColumnRenamed("node", "line")
+    coded = kept.store(words.select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"), word_codes(F.col("words")).alias("codes")),
+                       "dedup-lines")
+    lines = coded.where(F.size("codes") >= LEAST_WORDS)  # after storing, so that words are found once
+    different = kept.store(lines.select("line", "codes").distinct(), "dedup-different")
+    lines = kept.store(lines.drop("codes"), "dedup-places")
+    kept.drop(coded)
+    groups = _similar_groups(different, kept).withColumnRenamed("node", "line")
     places = lines.join(groups, "line", "left").select(
         F.coalesce("component", "line").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("place"))
     first = places.groupBy("group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
     removed = places.join(first, "group").where(~F.col("place").eqNullSafe(F.col("first"))).groupBy(
         F.col("place.doc_id").alias("in_doc"), F.col("place.text_key").alias("in_text")).agg(
         F.collect_set("place.line_no").alias("removed"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i))
+    removed = stored(removed, "dedup-removed")
+    kept.drop()
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i))
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (text_key == F.col("in_text"))
     return documents.join(removed, same, "left").withColumns({
-        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
         "n_removed": F.coalesce(F.size("removed"), F.lit(0)),
     }).select(*[c for c in documents.columns if c != "n_removed"], "n_removed")
 
