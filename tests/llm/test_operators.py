@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from profilesync.llm import bpe, chat, embedding_dedup, language, language_model, line_dedup, mixing, quality, shingle_join, toxicity
+from profilesync.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, ids string"
 
@@ -144,6 +146,15 @@ def test_lines_with_few_changed_words_are_found(spark):
     assert sorted(r["doc_id"] for r in got.collect()) == list(range(1, len(rows), 2))
 
 
+def test_line_search_deletes_its_tables(spark):
+    runs = Path(shared_dir(spark).removeprefix("file://")) / "runs"
+    before = set(runs.glob("dedup-*"))
+    rows = [(1, "one line of six plain words"), (2, "One line of six plain words.")]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [path.name[:13] for path in set(runs.glob("dedup-*")) - before] == ["dedup-removed"]
+    assert [r["n_removed"] for r in left.orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((20, 32))
