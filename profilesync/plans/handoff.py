@@ -10,7 +10,9 @@ from profilesync.functions.json import parse_json_strict
 from profilesync.operators import cleaning
 from profilesync.plans.common import sources, warehouse_or_new
 from profilesync.plans.profiles import build_profiles, profile_build_job
+from profilesync.session import new_run_dir
 from profilesync.sources.extract import read_csv_as_text, write_profiles_csv
+from profilesync.sources.sinks import replace_table
 
 CSV_FOLDER = "profiles_csv"
 
@@ -53,19 +55,26 @@ def changed_records(current: DataFrame, previous: DataFrame) -> DataFrame:
 
     Records are made in canonical key order with normalised values, so equal JSON means
     equal text; copies are collapsed before the joins, and both joins share the user-id
-    partitioning. A record without an id is new.
+    partitioning. A record without an id is new. Records stay out of broadcasts, whose size
+    is guessed from compressed files.
     """
     seen_pairs = previous.where(F.col("external_id").isNotNull()).select("external_id", "record").distinct()
     seen_ids = seen_pairs.select("external_id").distinct().withColumn("seen", F.lit(True))
-    unmatched = current.join(seen_pairs, ["external_id", "record"], "left_anti")
+    unmatched = current.join(seen_pairs.hint("merge"), ["external_id", "record"], "left_anti")
     kind = F.when(F.col("seen"), F.lit("changed")).otherwise(F.lit("new"))
-    return unmatched.join(seen_ids, "external_id", "left").select("external_id", kind.alias("change_kind"), "record")
+    return unmatched.join(seen_ids.hint("merge"), "external_id", "left").select("external_id", kind.alias("change_kind"), "record")
 
 
 def current_and_previous(spark: SparkSession, root: str, config: ProfileConfig) -> tuple[DataFrame, DataFrame]:
-    """Attribute records of the built profiles, and those of the extract."""
+    """Attribute records of the built profiles, and those of the extract.
+
+    Both are stored: compared in one plan, the parts of all profiles and the rendering of
+    both kinds of records would be held in the driver's memory at once.
+    """
+    folder = new_run_dir(spark, "compared-records")
     previous = cleaning.to_attributes(cleaning.bind_extract_columns(sources(spark, root).profile_extract))
-    return records_from_profiles(build_profiles(spark, root, config)), previous
+    current = records_from_profiles(profile_build_job(spark, root, folder, config))
+    return replace_table(current, f"{folder}/current"), replace_table(previous, f"{folder}/previous")
 
 
 def changed_profiles(spark: SparkSession, root: str, config: ProfileConfig = ProfileConfig()) -> DataFrame:
@@ -90,7 +99,7 @@ def profile_field_drift(spark: SparkSession, root: str, config: ProfileConfig =
     known = previous.groupBy("external_id").agg(F.array(*[
         F.struct(F.collect_set(F.get("held", F.lit(i))).alias("values"), F.bool_or(F.get("held", F.lit(i)).isNull()).alias("absent"))
         for i in range(len(COMPARED_KEYS))]).alias("known"))
-    rows = current.join(known, "external_id").select(F.inline(F.transform(place, lambda p: F.struct(
+    rows = current.join(known.hint("merge"), "external_id").select(F.inline(F.transform(place, lambda p: F.struct(
         p["attribute"].alias("attribute"), F.get("held", p["i"]).alias("value"), F.get("known", p["i"]).alias("before")))))
     differs = F.when(F.col("value").isNull(), ~F.col("before.absent")).otherwise(~F.array_contains("before.values", F.coalesce("value", F.lit(""))))
     counted = rows.groupBy("attribute").agg(
@@ -112,7 +121,7 @@ def attribute_removals(spark: SparkSession, root: str, config: ProfileConfig = P
     has = current.groupBy("external_id").agg(F.array(*[
         F.bool_or(F.get("held", F.lit(i)).isNotNull()) for i in range(len(COMPARED_KEYS))]).alias("has"))
     keys = F.filter(F.array(*map(F.lit, COMPARED_KEYS)), lambda _, i: F.get("had", i) & ~F.get("has", i))
-    rows = had.join(has, "external_id").select("external_id", keys.alias("gone")).where(F.size("gone") > 0)
+    rows = had.join(has.hint("merge"), "external_id").select("external_id", keys.alias("gone")).where(F.size("gone") > 0)
     ordered = [F.when(F.lit(key == "external_id") | F.array_contains("gone", key), F.concat(
         F.lit(f'"{key}":'), F.to_json(F.col("external_id").cast("variant")) if key == "external_id" else F.lit("null"))) for key in ATTRIBUTE_KEYS]
     first = [ordered[ATTRIBUTE_KEYS.index("external_id")], *[o for key, o in zip(ATTRIBUTE_KEYS, ordered) if key != "external_id"]]

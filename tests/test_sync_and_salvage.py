@@ -155,3 +155,12 @@ def test_drift_and_removals_against_plain_python(spark):
                 removed.setdefault(user, {"external_id": user})[key] = None
     assert_same_rows(rows_of_spark(handoff.profile_field_drift(spark, root)), expected)
     assert_same_rows(rows_of_spark(handoff.attribute_removals(spark, root)), [(u, json.dumps(r, separators=(",", ":"))) for u, r in removed.items()])
+
+
+def test_comparison_sends_no_records_to_the_driver(spark):
+    """Few rows as here would be broadcast; so would many in small compressed files."""
+    current = spark.createDataFrame([("a", "1"), ("b", "2"), ("c", "3"), (None, "4")], "external_id string, record string")
+    previous = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "1")], "external_id string, record string")
+    changed = handoff.changed_records(current, previous)
+    assert "Broadcast" not in changed._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of_spark(changed), [("b", "changed", "2"), ("c", "new", "3"), (None, "new", "4")])
