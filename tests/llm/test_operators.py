@@ -146,6 +146,15 @@ def test_lines_with_few_changed_words_are_found(spark):
     assert sorted(r["doc_id"] for r in got.collect()) == list(range(1, len(rows), 2))
 
 
+def test_a_common_phrase_does_not_bring_lines_together(spark):
+    """Word numbers of made-up lines: all hold the same eight words in a row, and 24 of their own."""
+    rng = random.Random(7)
+    rows = [(i, [rng.randrange(2**31) for _ in range(12)] + list(range(8)) + [rng.randrange(2**31) for _ in range(12)]) for i in range(1600)]
+    runs = line_dedup.indexed_runs(spark.createDataFrame(rows, "line long, codes array<int>"))
+    assert runs.select("line").distinct().count() == len(rows)
+    assert runs.groupBy("run").count().where("count > 1").count() == 0
+
+
 def test_line_search_deletes_its_tables(spark):
     runs = Path(shared_dir(spark).removeprefix("file://")) / "runs"
     before = set(runs.glob("dedup-*"))
