@@ -9,7 +9,8 @@ repeat; the per-user lists deduplicate while aggregating, so no extra
 
 Matching is a left-semi join from applications to enrolments: each
 application is kept once if any enrolment matches, so a user with many
-enrolments never multiplies rows.
+enrolments never multiplies rows. Both sides are sorted for it: compressed files
+of enrolments look small enough to broadcast long before their rows are.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _program_a_sides(applications: DataFrame, enrolments: DataFrame,
         F.col("online_user_id").alias("external_id"),
         F.to_date("round_start_date").alias("start_day"),
     )
-    return apps.drop("_status"), enr
+    return apps.drop("_status"), enr.hint("merge")
 
 
 def active_matched_pairs(applications: DataFrame, enrolments: DataFrame, as_of: _dt.date,

@@ -45,7 +45,7 @@ def course_intervals(applications: DataFrame, enrolments_a: DataFrame, enrolment
     in_progress, completed = _rounds(
         enrolments_a.withColumn("start_day", F.to_date("round_start_date")),
         F.col("online_user_id").alias("external_id"), "start_day", "status")
-    by_status = lambda table, statuses: table.where(F.col("status").isin(list(statuses))).drop("status").distinct()
+    by_status = lambda table, statuses: table.where(F.col("status").isin(list(statuses))).drop("status").distinct().hint("merge")
     joined, enrolled = by_status(apps, config.joined_statuses), by_status(in_progress, config.joined_statuses)
     listed = F.col("external_id").isin(list(config.allow_ids))
     matched = [

@@ -2,7 +2,8 @@
 
 Each part is reduced to one row per user before it meets the accounts table,
 so the final left joins never fan out. All parts are keyed by the same user
-id, which lets Spark reuse one hash partitioning for the whole join chain.
+id, which lets Spark reuse one hash partitioning for the whole join chain. The
+parts grow with the users, so none of them is broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def assemble_profiles(accounts: DataFrame, resolved: DataFrame, applied: DataFra
     )
     joined = base
     for p in parts:
-        joined = joined.join(p, "external_id", "left")
+        joined = joined.join(p.hint("merge"), "external_id", "left")
     return joined.select(
         "external_id", "first_name", "birthyear", "birthday", "phone", "email",
         F.lit("active").alias("user_type"),

@@ -5,6 +5,7 @@ Destinations answer inside the test; records, phones and files are made up for i
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 from collections import Counter
@@ -13,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from profilesync.config import COMPARED_KEYS, DeliveryConfig
-from profilesync.operators import delivery, pacing, sendlog
+from profilesync.operators import delivery, enrolment, pacing, profile, sendlog
 from profilesync.plans import handoff, salvage, sync, uploads
 from profilesync.plans import delivery as jobs
 from profilesync.plans.extract import extract_to_attributes
+from profilesync.sources import schemas
 from tests.conftest import assert_same_rows, data_dir, rows_of_spark
 
 FAST = DeliveryConfig(batch_size=50, max_rate=None, senders=2, batches_per_commit=7)
@@ -164,3 +166,23 @@ def test_comparison_sends_no_records_to_the_driver(spark):
     changed = handoff.changed_records(current, previous)
     assert "Broadcast" not in changed._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(rows_of_spark(changed), [("b", "changed", "2"), ("c", "new", "3"), (None, "new", "4")])
+
+
+def test_profile_build_sends_no_users_to_the_driver(spark):
+    """Few rows as here would be broadcast; so would the enrolments of many users in small compressed files."""
+    day = lambda n: dt.datetime(2025, 10, n)
+    applications = spark.createDataFrame([(f"a{i}", (user,), (day(1), 1), title, ("x", ("joined",)), day(2)) for i, (user, title) in enumerate(
+        [("u1", "Course 1"), ("u2", "Course 2"), (None, "Course 3")])], schemas.APPLICATIONS_A)
+    enrolments = spark.createDataFrame([("u1", day(1), day(30), "joined", "true"), ("u1", day(1), day(30), "joined", "true"),
+                                        ("u2", day(3), day(30), "joined", None), (None, day(1), day(30), "joined", None)], schemas.ENROLMENTS_A)
+    active = enrolment.active_matched_pairs(applications, enrolments, dt.date(2025, 10, 28), ["joined"])
+    ended = enrolment.completed_matched_pairs(applications, enrolments, dt.date(2025, 11, 28), ["joined"], ["joined"])
+    accounts = spark.createDataFrame([("u1",) + (None,) * 11, ("u2",) + (None,) * 11], schemas.ACCOUNTS)
+    part = lambda *columns: spark.createDataFrame([("u1", *["x"] * len(columns))], ", ".join(f"{c} string" for c in ("external_id", *columns)))
+    profiles = profile.assemble_profiles(
+        accounts, part("business"), part("applied_business", "first_applied"), enrolment.course_list([active], "in_progress_business"),
+        enrolment.course_list([ended], "completed_business"), part("kdt_funnel_stage"), part("hh_funnel_stage"),
+        profile.merge_card_flags(enrolments, spark.createDataFrame([], schemas.CARD_REGISTRY)))
+    kept = profiles.select("external_id", "business", "in_progress_business", "completed_business", "has_card")
+    assert_same_rows(rows_of_spark(kept), [("u1", "x", '["Course 1"]', '["Course 1"]', True), ("u2", None, "[]", "[]", False)])
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()  # as it ran
