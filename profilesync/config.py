@@ -131,7 +131,7 @@ class DeliveryConfig:
     ``max_rate`` is the destination's request budget per second across all
     senders; each of the ``senders`` threads has a turn every
     ``senders / max_rate`` seconds (0.5 s for the defaults). ``max_rate=None``
-    turns pacing off. With ``resend_limited``, a batch refused because too many
+    turns pacing off; each sender is then a task of its own. With ``resend_limited``, a batch refused because too many
     requests came (429) is sent again until it is taken, which is no attempt;
     all senders wait as long as the destination asks. ``tasks`` spreads the
     senders over tasks that each keep a pace of their own, for destinations

@@ -35,7 +35,7 @@ from concurrent.futures import ThreadPoolExecutor
 from email.utils import parsedate_to_datetime
 from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +62,9 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("slice", T.IntegerType()),
 ])
 LEDGER_COLUMNS = ("batch_no", "attempt", "n_records", "ok", "status", "detail")
+#: The columns of the ledger that a request fills in.
+ANSWER = pa.schema([("attempt", pa.int32()), ("ok", pa.bool_()), ("status", pa.int32()), ("detail", pa.string()),
+                    ("sent_at", pa.timestamp("us")), ("wait_seconds", pa.float64())])
 
 
 class _NoRedirects(urllib.request.HTTPRedirectHandler):
@@ -128,7 +131,7 @@ def batch_keys(table: DataFrame) -> list[str]:
     return [c for c in ("run_id", "batch_no") if c in table.columns]
 
 
-def _sender(transport, senders: int, gap: float, resend_limited: bool, not_before: float):
+def _sender(transport, senders: int, gap: float, resend_limited: bool, not_before: float, ledger_columns: list[str]):
     """Posts the payloads of a task's rows; the other columns go to the ledger."""
 
     def requests(pacer: pacing.Pacer, row: dict) -> list[dict]:
@@ -153,15 +156,15 @@ def _sender(transport, senders: int, gap: float, resend_limited: bool, not_befor
             if not resend:
                 return out
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clock = transport if hasattr(transport, "sleep_until") else pacing.RealTime
         pacer = pacing.Pacer(gap, clock, not_before)
         with ThreadPoolExecutor(senders) as pool:
-            for frame in frames:
-                out = list(chain.from_iterable(pool.map(lambda row: requests(pacer, row), frame.to_dict("records"))))
-                if out:
-                    df = pd.DataFrame(out)
-                    yield df.astype({"status": "Int32", "wait_seconds": "float64"})
+            send_all = pool.map if senders > 1 else map
+            for batch in batches:
+                out = list(chain.from_iterable(send_all(lambda row: requests(pacer, row), batch.to_pylist())))
+                fields = [ANSWER.field(c) if c in ANSWER.names else batch.schema.field(c) for c in ledger_columns]
+                yield pa.RecordBatch.from_pylist(out, schema=pa.schema(fields))
     return run
 
 
@@ -194,15 +197,19 @@ def send_pass(payloads: DataFrame, transport, attempt: int | None, config: Deliv
     ``due`` names the batches to send, as ``settled`` stores them; without it all are
     sent. ``attempt`` numbers every request of the pass; ``None`` takes each batch's
     number from an ``attempt`` column. A stop loses the record of one slice at most.
+
+    Senders without a common pace are tasks of their own, so that they share no core.
     """
     spark, keys = payloads.sparkSession, batch_keys(payloads)
     _ship_by_value(transport)
     paced = config.max_rate is not None or config.resend_limited
     gap, not_before = config.pause_seconds() / config.senders, 0.0
+    tasks, threads = (config.tasks, config.senders) if paced else (config.tasks * config.senders, 1)
     if attempt is not None:
         payloads = payloads.withColumn("attempt", F.lit(attempt))
     if "first_record" not in payloads.columns:
         payloads = payloads.withColumn("first_record", F.lit(1).cast("long"))
+    spread = [*keys, "first_record"]  # parts of one batch may go to different tasks
     schema = T.StructType([f for f in payloads.select(*keys).schema if f.name != "batch_no"] + LEDGER_SCHEMA.fields)
     slices = (payloads if due is None else due).select("slice").distinct().collect()
     with _small_arrow_batches(spark, max(16, 4 * config.senders)):
@@ -210,8 +217,8 @@ def send_pass(payloads: DataFrame, transport, attempt: int | None, config: Deliv
             part = payloads.where(F.col("slice") == number)
             if due is not None:
                 part = part.join(due.where(F.col("slice") == number).drop("slice"), keys)
-            rows = part.select(*keys, "attempt", "n_records", "first_record", "slice", "payload").repartition(config.tasks, *keys)
-            writer = rows.mapInPandas(_sender(transport, config.senders, gap, config.resend_limited, not_before), schema).write.mode("append")
+            rows = part.select(*keys, "attempt", "n_records", "first_record", "slice", "payload").repartition(tasks, *spread)
+            writer = rows.mapInArrow(_sender(transport, threads, gap, config.resend_limited, not_before, schema.names), schema).write.mode("append")
             (writer.partitionBy("run_id") if "run_id" in keys else writer).parquet(ledger_path)
             if paced:
                 not_before = _opens_again(spark, ledger_path, number)

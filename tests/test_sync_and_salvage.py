@@ -11,6 +11,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from profilesync.config import COMPARED_KEYS, DeliveryConfig
@@ -63,6 +64,23 @@ def test_every_record_is_delivered_once_or_listed(spark, scratch_dir, size):
     assert salvage.salvage_batches(spark, records.limit(0), Destination(), scratch_dir, config).count() == 0
 
 
+class TellsItsTask(Destination):
+    """Answers with the number of the task that sent the request."""
+
+    def send(self, batch_no, attempt, payload):
+        return super().send(batch_no, attempt, payload)[0], str(TaskContext.get().partitionId())
+
+
+def test_senders_without_a_pace_work_side_by_side(spark, scratch_dir):
+    rows = [json.dumps({"external_id": f"{'bad' if i % 60 == 0 else 'id'}{i}"}) for i in range(900)]
+    records = spark.createDataFrame([(r,) for r in rows], "record string")
+    for name, config, tasks in (("free", DeliveryConfig(max_rate=None, senders=3), 3), ("paced", DeliveryConfig(max_rate=1e6, senders=3), 1)):
+        salvage.salvage_batches(spark, records, TellsItsTask(), f"{scratch_dir}/{name}", config)
+        ledger = delivery.read_ledger(spark, f"{scratch_dir}/{name}/ledger", of_runs=True)
+        assert ledger.select("detail").distinct().count() == tasks
+        assert ledger.agg(F.max("attempt")).first()[0] == 5  # twice whole, then parts of at most 13, 4 and 1
+
+
 def test_each_file_of_a_folder_gives_what_it_gives_alone(spark, scratch_dir):
     folder = f"{scratch_dir}/in"
     os.mkdir(folder)
