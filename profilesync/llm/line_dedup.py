@@ -56,8 +56,8 @@ UNSPACED = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x30FF)
 COUNTED, CROWDED = 16, 16
 #: At most so many runs come last; more would only save time.
 CROWDED_RUNS = 20_000
-#: Lines that one numpy step handles, which bounds its memory.
-LINES_AT_ONCE = 8192
+#: Lines, and letters of texts, that one numpy step handles, which bounds its memory.
+LINES_AT_ONCE, LETTERS_AT_ONCE = 8192, 200_000
 RUN_BITS = 47
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -97,7 +97,7 @@ def _find_lines(batches: Batches) -> Batches:
     Both are hashes. Tables hold these numbers, as they take less room than the words.
     """
     lower, alone = _letters()
-    for batch in in_slices(batches):
+    for batch in in_slices(batches, LETTERS_AT_ONCE):
         texts = [text or "" for text in batch["text"].to_pylist()]
         chars = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "replace"), np.uint32)
         known = np.minimum(chars, len(lower) - 1)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -294,3 +295,15 @@ def test_toxicity_ranks_held_out_texts(spark):
     scored = toxicity.score_toxicity(table, table.where("doc_id < 300")).join(table, "doc_id").where("doc_id >= 300")
     means = {r["toxic"]: r["s"] for r in scored.groupBy("toxic").agg(F.avg("score").alias("s")).collect()}
     assert means[1] > 0.9 and means[0] < 0.1 and means[None] < 0.5
+
+
+def test_splitting_lines_takes_little_memory_at_once():
+    line_dedup._letters()
+    texts = [" ".join(f"word{i}" for i in range(n, n + 1000)) for n in range(250)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in line_dedup._find_lines(iter([batch]))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
