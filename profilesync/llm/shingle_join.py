@@ -18,9 +18,11 @@ the size band of the smaller set. Per band, the cheaper of two allocations is us
 
 Documents with a common segment are candidates. First each is compared with one
 other document, the same for all in a segment, which joins most groups while the
-work grows with their number and not with its square. Then all candidates that are
-still in different groups are compared, unless the parities of their shingles show
-that they differ in too many. Every link is verified on the whole texts.
+work grows with their number and not with its square. Those still apart are compared
+with one document of another group in each of their segments, which joins most of the
+rest. Then all candidates that are still in different groups are compared, unless the
+parities of their shingles show that they differ in too many. Every link is verified
+on the whole texts.
 
 Words are runs of characters other than space and \\t to \\r, with A-Z in lower
 case. NULL and empty texts have empty sets and are linked with nothing, as are
@@ -36,11 +38,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilesync.llm.arrow import Batches, in_slices
-from profilesync.llm.storage import stored
+from profilesync.llm.storage import Intermediate, stored
 from profilesync.operators.groups import connected_groups
 
 SHINGLE_WORDS = 5
@@ -191,44 +193,75 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "a", "part").applyInArrow(_verify, "a long, b long")
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """All candidates in the segments of ``members`` that are in different ``groups`` and may be linked."""
-    members = stored(members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        F.shiftright("code", 1).alias("segment"), F.col("code").bitwiseAND(F.lit(1)).alias("left_out"),
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group")), "shingle-members")
-    mixed = members.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    about = sets.select("doc_id", "n_shingles", "parities").distinct()
-    rows = stored(members.join(mixed, "segment", "left_semi").join(about, ["doc_id", "n_shingles"]), "shingle-mixed")
+def _still_apart(members: DataFrame, groups: DataFrame, kept: Intermediate) -> DataFrame:
+    """Those of the ``members`` of segments that have documents of several ``groups``, with their own as ``group``."""
+    grouped = kept.store(members.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        *members.columns, F.coalesce("component", "doc_id").alias("group")), "shingle-grouped")
+    mixed = grouped.groupBy("segment").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return grouped.join(mixed, "segment", "left_semi")
+
+
+def _may_be_linked() -> Column:
+    """Whether members ``x`` and ``y`` of a segment match in it, and sizes and parities allow a link."""
     turned = sum((F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(PARITIES)), F.lit(0))
     sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
-    return rows.alias("x").join(rows.alias("y"), "segment").where(
-        (F.col("x.group") < F.col("y.group")) & (F.col("x.left_out") + F.col("y.left_out") < 2)
-        & (3 * F.greatest(*sizes) <= 4 * F.least(*sizes)) & (7 * turned <= sizes[0] + sizes[1])
-    ).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
+    return ((F.col("x.left_out") + F.col("y.left_out") < 2) & (3 * F.greatest(*sizes) <= 4 * F.least(*sizes))
+            & (7 * turned <= sizes[0] + sizes[1]))
+
+
+def _with_one_of_each_segment(members: DataFrame) -> DataFrame:
+    """Candidates ``a`` and ``b``: each of the ``members`` with one of another group in each of its segments.
+
+    Segments choose that one by chance, so a document meets many others of its kind.
+    """
+    chosen = members.groupBy("segment").agg(F.min_by(F.struct("doc_id", "group", "left_out", "n_shingles", "parities"),
+                                                     F.struct("left_out", F.xxhash64("doc_id", "segment"))).alias("y"))
+    pairs = members.alias("x").join(chosen, "segment").where((F.col("x.group") != F.col("y.group")) & _may_be_linked())
+    return pairs.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
+def _between_groups(members: DataFrame) -> DataFrame:
+    """All candidates ``a`` and ``b`` in the segments of ``members`` that are in different groups."""
+    pairs = members.alias("x").join(members.alias("y"), "segment").where((F.col("x.group") < F.col("y.group")) & _may_be_linked())
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """Per row ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the smallest linked ``doc_id``."""
+    kept = Intermediate()
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(documents.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long, parities array<long>, codes array<long>"), "shingle-sets")
-    known = sets.where("doc_id is not null and n_shingles > 0")
+    coded = kept.store(documents.mapInArrow(_describe, "doc_id long, n_shingles long, set_key long, parities array<long>, codes array<long>"), "shingle-coded")
+    sets = kept.store(coded.drop("codes"), "shingle-sets")
+    filled = "doc_id is not null and n_shingles > 0"
+    known = sets.where(filled)
     copies = known.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first"))
-    copies = stored(known.join(copies, ["set_key", "n_shingles"]).select("doc_id", "first", "n_shingles").distinct(), "shingle-copies")
+    copies = kept.store(known.join(copies, ["set_key", "n_shingles"]).select("doc_id", "first", "n_shingles").distinct(), "shingle-copies")
 
-    codes = known.select("doc_id", F.explode("codes").alias("code")).repartition(F.shiftright("code", 1))
-    members = stored(codes.mapInArrow(_shared, "doc_id long, code long").join(copies, "doc_id").select(
+    codes = coded.where(filled).select("doc_id", F.explode("codes").alias("code")).repartition(F.shiftright("code", 1))
+    members = kept.store(codes.mapInArrow(_shared, "doc_id long, code long").join(copies, "doc_id").select(
         F.col("first").alias("doc_id"), "code", "n_shingles").distinct(), "shingle-segments")
+    kept.drop(coded)
     by_chance = members.withColumn("rank", F.xxhash64("doc_id", F.shiftright("code", 1)))
     candidates = by_chance.repartition(F.shiftright("code", 1)).mapInArrow(_pair_up, "a long, b long")
-    texts = stored(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingle-texts")
+    texts = kept.store(documents.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingle-texts")
 
+    # Of each set only the first document is grouped; the sets of a repeated id belong together.
+    firsts = copies.groupBy("doc_id").agg(F.min("first").alias("first"))
+    repeated = copies.join(firsts.withColumnRenamed("first", "a"), "doc_id").where("a < first").select("a", F.col("first").alias("b"))
     # One link for each document usually joins its group; the others are needed only between groups.
-    tried = stored(candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "shingle-tried")
-    groups = connected_groups(stored(copies.select("first", "doc_id").union(_verified(tried, texts)), "shingle-links"))
-    rest = stored(_between_groups(members, groups, known), "shingle-rest")
-    groups = connected_groups(groups.union(_verified(rest, texts).select("b", "a")))
-    return sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    tried = kept.store(candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "shingle-tried")
+    groups = connected_groups(kept.store(repeated.union(_verified(tried, texts)), "shingle-links"))
+    about = known.select("doc_id", "n_shingles", "parities").distinct()
+    segments = members.select(F.shiftright("code", 1).alias("segment"), F.col("code").bitwiseAND(F.lit(1)).alias("left_out"), "doc_id", "n_shingles")
+    apart = kept.store(_still_apart(segments, groups, kept).drop("group").join(about, ["doc_id", "n_shingles"]), "shingle-apart")
+    kept.drop(members)
+    for candidates in (_with_one_of_each_segment, _between_groups):
+        pairs = kept.store(candidates(_still_apart(apart, groups, kept)), "shingle-rest")
+        groups = connected_groups(groups.union(_verified(pairs, texts).select("b", "a")))
+    found = stored(sets.join(firsts, "doc_id", "left").join(groups, F.col("first") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")), "shingle-groups")
+    kept.drop()
+    return found
 
 
 def grouped_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -107,6 +107,33 @@ def test_no_shingle_link_is_lost(spark):
     assert [got[i] for i in range(len(texts))] == group
 
 
+def test_large_groups_take_few_links_and_comparisons(spark, monkeypatch):
+    """Exact copies, and made-up versions of a text: those with three changed words are linked by those with one only."""
+    rng, compared, linked = random.Random(10), [], []
+    verified, connected = shingle_join._verified, shingle_join.connected_groups
+
+    def verify(pairs, texts):
+        compared.append(pairs.count())
+        return verified(pairs, texts)
+
+    def connect(links):
+        linked.append(links.count() if not linked else None)
+        return connected(links)
+
+    monkeypatch.setattr(shingle_join, "_verified", verify)
+    monkeypatch.setattr(shingle_join, "connected_groups", connect)
+    words, texts = sentence(rng, 200).split(" "), [sentence(rng, 50)] * 300
+    for i in range(300):
+        changed = list(words)
+        for at in rng.sample(range(200), 1 if i % 5 == 4 else 3):
+            changed[at] = f"changed{rng.randrange(10**6)}"
+        texts.append(" ".join(changed))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = shingle_join.near_duplicate_groups(table).groupBy("component_id").count().collect()
+    assert sorted((r["component_id"], r["count"]) for r in groups) == [(0, 300), (300, 300)]
+    assert linked[0] <= 300 and compared[-1] < 30, (linked, compared)
+
+
 def test_repeated_lines_stay_once(spark):
     rng = random.Random(5)
     line, other = sentence(rng, 120), sentence(rng, 120)
